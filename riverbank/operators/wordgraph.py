@@ -28,23 +28,60 @@ def word_postings(vertices: DataFrame) -> DataFrame:
     return vertices.select(F.explode(F.array_distinct("words")).alias("word"), "id")
 
 
+def word_holders(vertices: DataFrame) -> DataFrame:
+    """Words held by at least two intervals, with their number of holders: ``word, holders``.
+
+    Counted with partial aggregation, so a word held by a large share of all intervals
+    costs one row per map task before the shuffle.
+    """
+    return (
+        word_postings(vertices)
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("holders"))
+        .where(F.col("holders") >= 2)
+    )
+
+
 def shared_words(vertices: DataFrame) -> DataFrame:
     """Postings of the words held by at least two intervals: ``word, id``."""
-    postings = word_postings(vertices)
-    holders = postings.groupBy("word").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= 2)
-    return postings.join(holders.select("word"), "word", "left_semi")
+    return word_postings(vertices).join(word_holders(vertices).select("word"), "word", "left_semi")
+
 
+# Holders per join task for one word: a word with more holders is split into
+# ceil(holders / SALT_BUCKET) buckets so its pairs are produced by that many tasks.
+SALT_BUCKET = 1024
 
-def shared_word_edges(vertices: DataFrame) -> DataFrame:
+
+def shared_word_edges(vertices: DataFrame, bucket: int = SALT_BUCKET) -> DataFrame:
     """All ordered pairs of distinct intervals that share a word: ``src, dst``.
 
     Words held by a single interval are dropped before the self-join, and each pair is
-    kept once however many words it shares.
+    kept once however many words it shares.  The self-join is an equi-join on
+    ``(word, salt)``: the holders of a word are spread over ``ceil(holders / bucket)``
+    salt values on the source side, and the target side is repeated once per salt value,
+    so a word held by a large share of all intervals is joined by many tasks instead of
+    one.  A word with at most ``bucket`` holders keeps a single salt value.
     """
-    postings = shared_words(vertices)
-    left = postings.select("word", F.col("id").alias("src"))
-    right = postings.select("word", F.col("id").alias("dst"))
-    return left.join(right, "word").where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    holders = word_holders(vertices).select(
+        "word", F.ceil(F.col("holders") / F.lit(bucket)).cast("int").alias("buckets")
+    )
+    postings = word_postings(vertices).join(holders, "word")
+    left = postings.select(
+        "word",
+        F.pmod(F.xxhash64("id"), F.col("buckets")).cast("int").alias("salt"),
+        F.col("id").alias("src"),
+    )
+    right = postings.select(
+        "word",
+        F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt"),
+        F.col("id").alias("dst"),
+    )
+    return (
+        left.join(right, ["word", "salt"])
+        .where(F.col("src") != F.col("dst"))
+        .select("src", "dst")
+        .distinct()
+    )
 
 
 def linked_ids(vertices: DataFrame) -> DataFrame:

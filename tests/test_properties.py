@@ -33,6 +33,8 @@ def test_shared_word_edges_equal_brute_force(spark, sf0001):
     brute = a.crossJoin(b).where((F.col("src") != F.col("dst")) & F.arrays_overlap("w1", "w2")).select("src", "dst")
     edges = wg.shared_word_edges(v)
     assert_same_rows(spark_rows(edges), spark_rows(brute))
+    # Two holders per bucket splits every shared word over many join keys.
+    assert_same_rows(spark_rows(wg.shared_word_edges(v, bucket=2)), spark_rows(brute))
     assert edges.subtract(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).count() == 0
 
 
