@@ -50,14 +50,15 @@ FILE_NAME_PATTERN = r"^([0-9]+)\.csv$"
 
 
 def parse_interaction_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Typed interactions from a table of raw lines ``(file_no, line)``, repeats kept."""
+    """Typed interactions from a table of raw lines ``(file_no, line)``, repeats kept.
+
+    The parsed row is emitted through ``inline`` (a generator), so the CSV parser runs
+    once per line: filters on the parsed fields cannot be pushed below a generator, where
+    they would each re-run the parser.
+    """
     row = F.from_csv(F.col(line_col), INTERACTION_DDL, INTERACTION_CSV_OPTIONS)
-    return lines.select(
-        F.col("file_no").cast("bigint").alias("file_no"),
-        row["userA"].alias("userA"),
-        row["userB"].alias("userB"),
-        row["timestamp"].alias("ts"),
-        row["type"].alias("type"),
+    return lines.select(F.col("file_no").cast("bigint").alias("file_no"), F.inline(F.array(row))).select(
+        "file_no", "userA", "userB", F.col("timestamp").alias("ts"), "type"
     )
 
 
@@ -90,16 +91,18 @@ def read_interactions(
 
 
 def rejected_interaction_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Lines that are malformed (not exactly four fields) or hold a field that fails to parse."""
+    """Lines that are malformed (not exactly four fields) or hold a field that fails to parse.
+
+    The parsed row is referenced once, as the single element of an array tested with
+    ``exists``; written as four separate null tests, the optimizer would inline the CSV
+    parser into the filter four times.
+    """
     parsed = F.from_csv(F.col(line_col), INTERACTION_DDL, INTERACTION_CSV_OPTIONS)
-    n_fields = F.size(regex_tokens(F.col(line_col), ","))
-    bad = (
-        (n_fields != 4)
-        | parsed["userA"].isNull()
-        | parsed["userB"].isNull()
-        | parsed["timestamp"].isNull()
-        | parsed["type"].isNull()
+    has_null = F.exists(
+        F.array(parsed),
+        lambda r: r["userA"].isNull() | r["userB"].isNull() | r["timestamp"].isNull() | r["type"].isNull(),
     )
+    bad = (F.size(regex_tokens(F.col(line_col), ",")) != 4) | has_null
     return lines.where(bad).select(F.col("file_no").cast("bigint").alias("file_no"), F.col(line_col).alias("line"))
 
 
