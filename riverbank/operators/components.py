@@ -55,16 +55,25 @@ def small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every ``b`` has exactly one ``a`` and no ``a`` is also a ``b``."""
-    parents = edges.groupBy("b").agg(F.count(F.lit(1)).alias("n"))
-    if not parents.where(F.col("n") > 1).isEmpty():
-        return False
-    return edges.select("a").join(parents, F.col("a") == F.col("b"), "left_semi").isEmpty()
+    """True when every ``b`` has exactly one ``a`` and no ``a`` is also a ``b``.
+
+    One aggregation over node roles: a node fails when it is the child of two edges, or
+    the child of one and the parent of another.
+    """
+    roles = edges.select(F.col("a").alias("node"), F.lit(0).alias("child")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(1).alias("child"))
+    )
+    per_node = roles.groupBy("node").agg(
+        F.sum("child").alias("parents"), F.count(F.lit(1)).alias("edges")
+    )
+    broken = (F.col("parents") > 1) | ((F.col("parents") == 1) & (F.col("edges") > 1))
+    return per_node.where(broken).isEmpty()
 
 
 def star_labels(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Converged star edges ``(a, b)``: ``b`` belongs to the component labelled ``a``.
 
+    Each round (a large-star then a small-star step) is written to the checkpoint folder.
     Raises ``RuntimeError`` if the contraction has not converged after ``max_rounds``;
     unconverged labels are never returned.
     """
@@ -72,7 +81,7 @@ def star_labels(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     for _ in range(max_rounds):
         if _is_star_forest(current):
             return current
-        current = cut_lineage(small_star(cut_lineage(large_star(current))))
+        current = cut_lineage(small_star(large_star(current)))
     if _is_star_forest(current):
         return current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
