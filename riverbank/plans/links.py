@@ -107,7 +107,7 @@ def run_pregel_rank_job(
 
 
 def link_rank_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Join PageRank, 20 rounds, default partitioning, links recomputed each round."""
+    """Join PageRank, 20 rounds, links kept on disk in the session's shuffle partition count."""
     return run_join_rank_job(spark, _lines(spark, tables_dir)).ranks
 
 
@@ -126,6 +126,28 @@ def link_rank_pregel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_pregel_rank_job(spark, _lines(spark, tables_dir)).ranks
 
 
-def rank_counts(ranks: DataFrame) -> DataFrame:
-    """Number of ranked vertices and the rank total, a quick sanity summary."""
-    return ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total"))
+def link_rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The join PageRank job's text report, read back: one ``<id> has rank: <rank>.`` line per vertex."""
+    result = run_join_rank_job(spark, _lines(spark, tables_dir), partitions=20, cache=True)
+    return spark.read.text(result.report_path).withColumnRenamed("value", "line")
+
+
+def link_rank_pregel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message-passing PageRank job's text report, read back: ``<id><TAB><rank>`` lines."""
+    result = run_pregel_rank_job(spark, _lines(spark, tables_dir))
+    return spark.read.text(result.report_path).withColumnRenamed("value", "line")
+
+
+def link_in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-degree of every vertex of the numeric multigraph, repeats counted, 0 for sources only.
+
+    Shows how concentrated the follower graph is on its hubs: the per-target sums of both
+    PageRanks are combined map-side because of them.
+    """
+    edges = link_edges_numeric(spark, tables_dir)
+    degrees = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
+    return (
+        gops.edge_vertices(edges)
+        .join(degrees, "id", "left")
+        .select("id", F.coalesce(F.col("in_degree"), F.lit(0)).cast("bigint").alias("in_degree"))
+    )

@@ -85,6 +85,12 @@ def word_graph_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return wg.neighbor_counts(v, wg.shared_word_edges(v))
 
 
+def word_graph_isolated_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intervals that share no word with any other interval, with their words."""
+    v = vertices(spark, tables_dir)
+    return v.join(wg.linked_ids(v), "id", "left_anti").select("id", "words")
+
+
 def word_graph_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each word over linked intervals."""
     return wg.word_counts(vertices(spark, tables_dir))

@@ -104,3 +104,19 @@ def test_no_python_evaluation_in_plans(spark, sf0001):
 def test_scans_read_only_needed_columns(spark, sf0001):
     text = plan_text(links.link_edges_numeric(spark, sf0001))
     assert "ReadSchema: struct<line:string>" in text
+
+
+def test_rank_reports_round_trip(spark, sf0001):
+    report = links.link_rank_pregel_report(spark, sf0001)
+    parsed = report.select(
+        F.split("line", "\t").getItem(0).cast("bigint").alias("id"),
+        F.split("line", "\t").getItem(1).cast("double").alias("rank"),
+    )
+    assert_same_rows(spark_rows(parsed), spark_rows(links.link_rank_pregel(spark, sf0001)), rel=1e-12)
+    sentences = links.link_rank_report(spark, sf0001)
+    pattern = r"^(.*) has rank: (.*)\.$"
+    parsed = sentences.select(
+        F.regexp_extract("line", pattern, 1).alias("id"),
+        F.regexp_extract("line", pattern, 2).cast("double").alias("rank"),
+    )
+    assert_same_rows(spark_rows(parsed), spark_rows(links.link_rank_join(spark, sf0001)), rel=1e-12)
