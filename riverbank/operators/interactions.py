@@ -88,19 +88,21 @@ def approx_mentioned_users(
     interactions: DataFrame,
     size: str = "60 minutes",
     slide: str | None = "30 minutes",
-    rsd: float = 0.01,
+    lg_k: int = 14,
     kind: str = MENTION,
 ) -> DataFrame:
     """Approximate distinct mentioned users per window: ``window_start, n_users``.
 
-    A HyperLogLog++ sketch per window (``rsd`` is its relative standard deviation), so the
-    state per window is a few kilobytes however many users appear.
+    One HyperLogLog sketch per window (Apache DataSketches, ``2**lg_k`` buckets; the
+    relative standard error is about ``1.04 / sqrt(2**lg_k)``, 0.8% at the default).  A
+    sketch stays small and exact-ish while a window holds few users, is bounded however
+    many it holds, and merges across partial aggregates and micro-batches.
     """
     window = F.window("ts", size, slide) if slide else F.window("ts", size)
     return (
         interactions.where((F.col("type") == F.lit(kind)) & F.col("ts").isNotNull() & F.col("userB").isNotNull())
         .groupBy(window.alias("window"))
-        .agg(F.approx_count_distinct("userB", rsd).alias("n_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userB", lg_k)).alias("n_users"))
         .select(F.col("window.start").alias("window_start"), F.col("n_users").cast("bigint").alias("n_users"))
     )
 

@@ -119,11 +119,11 @@ def start_approx_mentions(
     checkpoint: str | None = None,
     size: str = "60 minutes",
     slide: str | None = "30 minutes",
-    rsd: float = 0.01,
+    lg_k: int = 14,
     trigger: str | None = None,
     max_files_per_trigger: int | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Approximate distinct mentioned users per window, the whole table every micro-batch."""
-    counts = ops.approx_mentioned_users(interaction_stream(spark, folder, max_files_per_trigger), size, slide, rsd)
+    counts = ops.approx_mentioned_users(interaction_stream(spark, folder, max_files_per_trigger), size, slide, lg_k)
     return write_snapshot_stream(counts, sink, checkpoint, name=name, trigger=trigger)
