@@ -180,9 +180,7 @@ def top_word_vertex_count(vertices: DataFrame) -> DataFrame:
     """One row ``word, n_vertices``: the top word and how many linked intervals hold it."""
     top = most_popular_word(vertices).select("word")
     counts = _top_word_holders(vertices).agg(F.count(F.lit(1)).alias("n_vertices"))
-    return one_row({"word": top, "n_vertices": counts}, {"word": "string", "n_vertices": "bigint"}).where(
-        F.col("word").isNotNull()
-    )
+    return one_row([top, counts], {"word": "string", "n_vertices": "bigint"}).where(F.col("word").isNotNull())
 
 
 def word_star_edges(vertices: DataFrame) -> DataFrame:
@@ -208,24 +206,20 @@ def word_graph_components(vertices: DataFrame, max_rounds: int = 60) -> DataFram
 def word_graph_profile(vertices: DataFrame, components: DataFrame) -> DataFrame:
     """One-row summary of the graph and its components."""
     edges = shared_word_edges(vertices)
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    comp = sizes.agg(
-        F.count(F.lit(1)).alias("n_components"),
-        F.max("size").alias("largest_component"),
+    comp = (
+        components.groupBy("component")
+        .agg(F.count(F.lit(1)).alias("size"))
+        .agg(F.count(F.lit(1)).alias("n_components"), F.max("size").alias("largest_component"))
     )
-    top = most_popular_word(vertices)
-    n_linked = linked_ids(vertices).agg(F.count(F.lit(1)).alias("n_linked"))
-    n_vertices = vertices.agg(F.count(F.lit(1)).alias("n_vertices"))
+    top = most_popular_word(vertices).select(F.col("word").alias("top_word"), F.col("n").alias("top_word_count"))
     profile = one_row(
-        {
-            "n_vertices": n_vertices,
-            "n_edges": edges.agg(F.count(F.lit(1))),
-            "n_components": comp.select("n_components"),
-            "n_linked": n_linked,
-            "largest_component": comp.select("largest_component"),
-            "top_word": top.select("word"),
-            "top_word_count": top.select("n"),
-        },
+        [
+            vertices.agg(F.count(F.lit(1)).alias("n_vertices")),
+            edges.agg(F.count(F.lit(1)).alias("n_edges")),
+            comp,
+            linked_ids(vertices).agg(F.count(F.lit(1)).alias("n_linked")),
+            top,
+        ],
         {
             "n_vertices": "bigint",
             "n_edges": "bigint",
