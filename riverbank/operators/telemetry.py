@@ -49,9 +49,17 @@ def disk_counters(snapshots: DataFrame, device: str = "vda1") -> DataFrame:
     )
 
 
-def net_counters(snapshots: DataFrame) -> DataFrame:
-    """One row per network snapshot whose line 3 has at least ten integer counters."""
-    lines = net_lines(snapshots).where(F.col("line_no") == 3)
+def net_counters(snapshots: DataFrame, interface: str | None = None) -> DataFrame:
+    """One row per network snapshot with at least ten integer counters on its target line.
+
+    The target line is line 3, whatever interface it names (the first one listed), or
+    with ``interface`` the lowest-numbered line of that interface.
+    """
+    lines = net_lines(snapshots)
+    if interface is None:
+        lines = lines.where(F.col("line_no") == 3)
+    else:
+        lines = lines.where((F.col("line_no") >= 3) & (F.col("interface") == F.lit(interface)))
     first_ten = F.slice(F.col("counters"), 1, 10)
     usable = (F.size("counters") >= 10) & F.forall(first_ten, lambda c: c.rlike("^[0-9]+$"))
     lines = lines.where(usable).select(

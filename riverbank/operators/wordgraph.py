@@ -168,6 +168,13 @@ def _top_word_holders(vertices: DataFrame) -> DataFrame:
     return word_postings(vertices).join(top, "word").join(linked_ids(vertices), "id", "left_semi").select("id")
 
 
+def vertex_has_word(vertices: DataFrame, word: str) -> DataFrame:
+    """Every linked interval flagged 1 if its words include ``word``, else 0: ``id, has_word``."""
+    return linked_vertices(vertices).select(
+        "id", F.when(F.array_contains("words", F.lit(word)), 1).otherwise(0).cast("int").alias("has_word")
+    )
+
+
 def has_top_word(vertices: DataFrame) -> DataFrame:
     """Every linked interval flagged 1 if it holds the top word, else 0: ``id, has_word``."""
     holders = _top_word_holders(vertices).withColumn("hit", F.lit(1))

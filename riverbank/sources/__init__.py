@@ -10,7 +10,7 @@ from riverbank.sources.interactions import (
     rejected_interaction_lines,
 )
 from riverbank.sources.snapshots import disk_lines, net_lines, read_snapshot_files
-from riverbank.sources.words import parse_vertex_words, read_vertex_words, with_line_numbers
+from riverbank.sources.words import parse_vertex_words, read_vertex_words, with_dense_ids, with_line_numbers
 
 __all__ = [
     "INTERACTION_SCHEMA",
@@ -32,5 +32,6 @@ __all__ = [
     "read_table",
     "read_vertex_words",
     "rejected_interaction_lines",
+    "with_dense_ids",
     "with_line_numbers",
 ]

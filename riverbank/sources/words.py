@@ -23,39 +23,51 @@ def parse_vertex_words(lines: DataFrame, id_col: str = "line_no", line_col: str
     )
 
 
-def with_line_numbers(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text file or folder numbered 0, 1, 2, ... in file order: ``(line_no, line)``.
+def with_dense_ids(df: DataFrame, bucket: list[str], order: str, id_col: str = "id") -> DataFrame:
+    """Add gap-free 0-based ids in ``(bucket..., order)`` order.
 
-    Scan partitions do not follow file order and ``monotonically_increasing_id`` has gaps,
-    so lines are bucketed by the input split they come from (file path and block start).
-    Within a split the monotonic id follows line order; a running sum over the per-split
-    line counts, in (file path, block start) order, turns that into a dense number.
-    Only one row per input split is aggregated on the side, never the lines themselves.
+    Rows are numbered within each bucket by ``row_number``; a running sum over the
+    per-bucket row counts, in bucket order, offsets each bucket.  Only one row per bucket
+    is aggregated on the side, never the rows themselves.  Each bucket is numbered by one
+    task, so buckets must be bounded in size: input splits are (``maxPartitionBytes``),
+    while a business key such as a day or a user may not be.
     """
-    raw = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("scan_pos"),
-    )
-    bucket = ["file_path", "block_start"]
     offsets = (
-        raw.groupBy(*bucket)
-        .agg(F.count("*").alias("n"))
+        df.groupBy(*bucket)
+        .agg(F.count(F.lit(1)).alias("_n"))
         .select(
             *bucket,
             (
-                F.sum("n").over(Window.orderBy(*bucket).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-                - F.col("n")
-            ).alias("offset"),
+                F.sum("_n").over(Window.orderBy(*bucket).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                - F.col("_n")
+            ).alias("_offset"),
         )
     )
-    in_bucket = F.row_number().over(Window.partitionBy(*bucket).orderBy("scan_pos")) - 1
+    in_bucket = F.row_number().over(Window.partitionBy(*bucket).orderBy(order)) - 1
     return (
-        raw.withColumn("pos", in_bucket)
+        df.withColumn("_pos", in_bucket)
         .join(offsets, bucket)
-        .select((F.col("offset") + F.col("pos")).cast("bigint").alias("line_no"), "line")
+        .withColumn(id_col, (F.col("_offset") + F.col("_pos")).cast("bigint"))
+        .drop("_pos", "_offset")
+    )
+
+
+def with_line_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a text file or folder numbered 0, 1, 2, ... in file order: ``(line_no, line)``.
+
+    Scan partitions do not follow file order and ``monotonically_increasing_id`` has gaps,
+    so lines are bucketed by the input split they come from (file path and block start);
+    within a split the monotonic id follows line order, and :func:`with_dense_ids` turns
+    that into a dense number.
+    """
+    raw = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("scan_pos"),
     )
+    numbered = with_dense_ids(raw, ["file_path", "block_start"], "scan_pos", "line_no")
+    return numbered.select("line_no", "line")
 
 
 def read_vertex_words(spark: SparkSession, path: str) -> DataFrame:

@@ -232,3 +232,23 @@ def test_snapshot_files_read_back(spark, scratch):
                 f.write("\n".join(x.line for x in r.l) + "\n")
     read = read_snapshot_files(spark, os.path.join(scratch, "statistics"))
     assert_same_rows(spark_rows(read), spark_rows(disk.unionByName(net)))
+
+
+def test_vertex_has_word(spark):
+    v = vertices(spark, WORD_LINES)
+    flags = {r.id: r.has_word for r in wg.vertex_has_word(v, "y").collect()}
+    assert flags == {0: 0, 1: 0, 2: 0, 3: 0, 4: 1, 5: 1}
+
+
+def test_named_interface_counters(spark):
+    _, net = snapshot_tables(spark)
+    lo = tm.net_deltas(tm.net_counters(net, interface="lo"))
+    assert [tuple(r)[2:] for r in lo.collect()] == [(0, 0, 0, 0), (0, 0, 0, 0)]
+
+
+def test_dense_ids_follow_bucket_then_order(spark):
+    from riverbank.sources.words import with_dense_ids
+
+    df = spark.createDataFrame([("b", 2), ("a", 9), ("b", 1), ("a", 3)], "day STRING, pos INT")
+    got = sorted((r.id, r.day, r.pos) for r in with_dense_ids(df, ["day"], "pos").collect())
+    assert got == [(0, "a", 3), (1, "a", 9), (2, "b", 1), (3, "b", 2)]
