@@ -120,3 +120,23 @@ def test_rank_reports_round_trip(spark, sf0001):
         F.regexp_extract("line", pattern, 2).cast("double").alias("rank"),
     )
     assert_same_rows(spark_rows(parsed), spark_rows(links.link_rank_join(spark, sf0001)), rel=1e-12)
+
+
+def test_hot_source_split_gives_the_same_ranks(spark):
+    # Made-up graph: vertex 0 links to 600 vertices, which link back in a ring.
+    rows = [("0", str(i)) for i in range(1, 601)] + [(str(i), str(i % 600 + 1)) for i in range(1, 601)]
+    rows += [(str(i), "0") for i in range(1, 601, 7)]
+    edges = spark.createDataFrame(rows, "src STRING, dst STRING")
+    links = ranking.weighted_links(edges, 4)
+    try:
+        assert links.n_hot == 1 and links.hot.count() == 600
+    finally:
+        links.release()
+    whole = spark_rows(ranking.pagerank_join(edges, 8, partitions=1))
+    assert_same_rows(spark_rows(ranking.pagerank_join(edges, 8, partitions=4)), whole, rel=1e-12)
+    numeric = edges.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst"))
+    assert_same_rows(
+        spark_rows(ranking.pagerank_pregel(numeric, 8, partitions=4)),
+        spark_rows(ranking.pagerank_pregel(numeric, 8, partitions=1)),
+        rel=1e-12,
+    )
