@@ -11,11 +11,11 @@ one distributed scan and a couple of small aggregations cover a fleet of any siz
 * Means are floored integer means, computed exactly over 128-bit decimals.
 
 Disk tokens are 0-based (token 2 is the device): in the kernel's layout sectors read and
-written are tokens 5 and 9, time spent reading and writing tokens 6 and 10.  The
-project's original disk job reports tokens 6 and 10 under the name of sectors, which
-``legacy=True`` reproduces.  Its original network job divides the delta of the host with
-the largest id by the host count instead of averaging, which
-:func:`net_averages` with ``legacy=True`` reproduces.
+written are tokens 5 and 9, time spent reading and writing tokens 6 and 10.  The legacy
+disk report (``legacy=True``) reports tokens 6 and 10 under the name of sectors, and the
+legacy network report (:func:`net_averages` with ``legacy=True``) divides the delta of the
+host with the largest id by the host count instead of averaging; both are kept so their
+figures can be reproduced and compared with the true ones.
 """
 
 from __future__ import annotations
@@ -110,8 +110,8 @@ def _floored_mean(c: str) -> Column:
 def disk_averages(deltas: DataFrame, legacy: bool = False) -> DataFrame:
     """Per run: kept hosts and the floored mean of sectors read and written.
 
-    ``legacy=True`` averages the time fields (tokens 6 and 10) that the original job
-    reports under the name of sectors.
+    ``legacy=True`` averages the time fields (tokens 6 and 10), which the legacy report
+    gives under the name of sectors.
     """
     read, written = ("ms_reading", "ms_writing") if legacy else ("sectors_read", "sectors_written")
     return deltas.groupBy("run_id").agg(
@@ -124,7 +124,7 @@ def disk_averages(deltas: DataFrame, legacy: bool = False) -> DataFrame:
 def net_averages(deltas: DataFrame, legacy: bool = False) -> DataFrame:
     """Per run: kept hosts and the floored mean of the four network deltas.
 
-    ``legacy=True`` reproduces the original arithmetic: the delta of the kept host with the
+    ``legacy=True`` reproduces the legacy arithmetic: the delta of the kept host with the
     largest id, floor-divided by the number of kept hosts.
     """
     fields = ["rx_bytes", "tx_bytes", "rx_packets", "tx_packets"]

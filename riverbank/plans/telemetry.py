@@ -34,7 +34,7 @@ def disk_host_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def disk_io_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original disk job's per-run figures (time fields reported as sectors)."""
+    """The legacy disk report's per-run figures (time fields reported as sectors)."""
     return tm.disk_averages(disk_host_deltas(spark, tables_dir), legacy=True)
 
 
@@ -56,7 +56,7 @@ def net_host_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def net_io_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original network job's per-run figures (last host's delta over the host count)."""
+    """The legacy network report's per-run figures (last host's delta over the host count)."""
     return tm.net_averages(net_host_deltas(spark, tables_dir), legacy=True)
 
 
@@ -66,7 +66,7 @@ def net_mean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def io_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original statistics job: its disk and network figures per run, side by side."""
+    """The legacy statistics report: its disk and network figures per run, side by side."""
     return tm.io_report(disk_io_report(spark, tables_dir), net_io_report(spark, tables_dir))
 
 

@@ -74,10 +74,6 @@ def _norm(v):
     return v
 
 
-def _sort_key(row):
-    return tuple((x is None, "" if x is None else (x if not isinstance(x, float) else 0.0)) for x in row)
-
-
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False, rel: float = 1e-9) -> None:
     """Multiset equality of rows; floats compared with a relative tolerance."""
     a = [tuple(_norm(x) for x in r) for r in actual]
