@@ -140,3 +140,22 @@ def test_hot_source_split_gives_the_same_ranks(spark):
         spark_rows(ranking.pagerank_pregel(numeric, 8, partitions=1)),
         rel=1e-12,
     )
+
+
+def test_word_file_reads_like_the_numbered_table(spark, sf001, scratch):
+    table = read_table(spark, sf001, "interval_words")
+    rows = sorted((r.line_no, r.line) for r in table.collect())
+    assert [n for n, _ in rows] == list(range(len(rows)))
+    assert not any("\n" in line or "\r" in line for _, line in rows)
+    path = os.path.join(scratch, "words.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("".join(line + "\n" for _, line in rows))
+    from riverbank.sources.words import read_vertex_words
+
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+        from_file = read_vertex_words(spark, path)
+        assert_same_rows(spark_rows(from_file), spark_rows(wordgraph.vertices(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
