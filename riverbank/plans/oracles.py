@@ -29,8 +29,18 @@ def oracle_sql(name: str) -> str:
     return (HERE / f"{SAME_ROWS_AS.get(name, name)}.sql").read_text()
 
 
-def oracle_queries() -> dict[str, str]:
+# Queries whose doubles are sums taken in an order each engine chooses: their SQL agrees
+# with Spark to about 1e-12 relative, which the tests allow, but not bit for bit.
+ORDER_SENSITIVE = {"link_rank_join", "link_rank_join_partitioned", "link_rank_join_cached", "link_rank_pregel"}
+
+
+def all_oracles() -> dict[str, str]:
     """Every query with reference SQL, by name."""
     names = sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in HELPERS)
     names += sorted(SAME_ROWS_AS)
     return {name: oracle_sql(name) for name in names}
+
+
+def oracle_queries() -> dict[str, str]:
+    """The queries whose reference SQL gives exactly the same values, by name."""
+    return {name: sql for name, sql in all_oracles().items() if name not in ORDER_SENSITIVE}
