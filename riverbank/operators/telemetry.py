@@ -36,14 +36,47 @@ def _first_line_per_snapshot(lines: DataFrame, keys: list[str], values: list[str
     return lines.groupBy(*keys).agg(first.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def disk_counters(snapshots: DataFrame, device: str = "vda1") -> DataFrame:
-    """One row per disk snapshot holding ``device``: keys and the four tracked counters."""
+def _first_lines_by_phase(lines: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
+    """Per key, each field from the lowest-numbered line of each phase, for keys with both.
+
+    One hash aggregation: ``min_by(field, line_no of that phase)`` keeps fixed-width
+    buffers, so the before and after values of every field are picked in a single pass
+    with map-side combining.  Columns are ``<field>_b`` and ``<field>_a``.
+    """
+    aggs = []
+    for phase in (BEFORE, AFTER):
+        order = F.when(F.col("phase") == phase, F.col("line_no"))
+        aggs += [F.min_by(F.col(f), order).alias(f"{f}_{phase}") for f in fields]
+        aggs.append(F.min(order).alias(f"_first_{phase}"))
+    both = F.col(f"_first_{BEFORE}").isNotNull() & F.col(f"_first_{AFTER}").isNotNull()
+    return lines.groupBy(*keys).agg(*aggs).where(both)
+
+
+def _device_lines(snapshots: DataFrame, device: str) -> DataFrame:
     lines = disk_lines(snapshots).where(F.col("device") == F.lit(device))
-    lines = lines.select(
+    return lines.select(
         "run_id", "host_id", "phase", "line_no", "device", *[disk_token(i).alias(n) for n, i in DISK_FIELDS.items()]
     )
+
+
+def _usable_net_lines(snapshots: DataFrame, interface: str | None = None) -> DataFrame:
+    """Target lines with at least ten integer counters: line 3, or the named interface's lines."""
+    lines = net_lines(snapshots)
+    if interface is None:
+        lines = lines.where(F.col("line_no") == 3)
+    else:
+        lines = lines.where((F.col("line_no") >= 3) & (F.col("interface") == F.lit(interface)))
+    first_ten = F.slice(F.col("counters"), 1, 10)
+    usable = (F.size("counters") >= 10) & F.forall(first_ten, lambda c: c.rlike("^[0-9]+$"))
+    return lines.where(usable).select(
+        "run_id", "host_id", "phase", "line_no", "interface", *[net_counter(i).alias(n) for n, i in NET_FIELDS.items()]
+    )
+
+
+def disk_counters(snapshots: DataFrame, device: str = "vda1") -> DataFrame:
+    """One row per disk snapshot holding ``device``: keys and the four tracked counters."""
     return _first_line_per_snapshot(
-        lines,
+        _device_lines(snapshots, device),
         ["run_id", "host_id", "phase"],
         ["device", "sectors_read", "ms_reading", "sectors_written", "ms_writing"],
     )
@@ -55,18 +88,10 @@ def net_counters(snapshots: DataFrame, interface: str | None = None) -> DataFram
     The target line is line 3, whatever interface it names (the first one listed), or
     with ``interface`` the lowest-numbered line of that interface.
     """
-    lines = net_lines(snapshots)
-    if interface is None:
-        lines = lines.where(F.col("line_no") == 3)
-    else:
-        lines = lines.where((F.col("line_no") >= 3) & (F.col("interface") == F.lit(interface)))
-    first_ten = F.slice(F.col("counters"), 1, 10)
-    usable = (F.size("counters") >= 10) & F.forall(first_ten, lambda c: c.rlike("^[0-9]+$"))
-    lines = lines.where(usable).select(
-        "run_id", "host_id", "phase", "line_no", "interface", *[net_counter(i).alias(n) for n, i in NET_FIELDS.items()]
-    )
     return _first_line_per_snapshot(
-        lines, ["run_id", "host_id", "phase"], ["interface", "rx_bytes", "tx_bytes", "rx_packets", "tx_packets"]
+        _usable_net_lines(snapshots, interface),
+        ["run_id", "host_id", "phase"],
+        ["interface", "rx_bytes", "tx_bytes", "rx_packets", "tx_packets"],
     ).where(F.col("rx_bytes").isNotNull() & F.col("tx_bytes").isNotNull())
 
 
@@ -102,6 +127,23 @@ def net_deltas(counters: DataFrame) -> DataFrame:
     return host_deltas(counters, ["rx_bytes", "tx_bytes", "rx_packets", "tx_packets"])
 
 
+def snapshot_disk_deltas(snapshots: DataFrame, device: str = "vda1") -> DataFrame:
+    """Disk deltas per kept host straight from the snapshots, in one aggregation per host."""
+    fields = ["sectors_read", "sectors_written", "ms_reading", "ms_writing"]
+    pairs = _first_lines_by_phase(_device_lines(snapshots, device), ["run_id", "host_id"], fields)
+    return pairs.select("run_id", "host_id", *[_abs_delta(f).alias(f) for f in fields])
+
+
+def snapshot_net_deltas(snapshots: DataFrame, interface: str | None = None) -> DataFrame:
+    """Network deltas per kept host straight from the snapshots, in one aggregation per host."""
+    fields = ["rx_bytes", "tx_bytes", "rx_packets", "tx_packets"]
+    lines = _usable_net_lines(snapshots, interface).where(
+        F.col("rx_bytes").isNotNull() & F.col("tx_bytes").isNotNull()
+    )
+    pairs = _first_lines_by_phase(lines, ["run_id", "host_id"], fields)
+    return pairs.select("run_id", "host_id", *[_abs_delta(f).alias(f) for f in fields])
+
+
 def _floored_mean(c: str) -> Column:
     total = F.sum(F.col(c).cast("decimal(38,0)"))
     return F.floor(total / F.count(F.lit(1))).cast("bigint")
@@ -167,10 +209,7 @@ def disk_device_deltas(snapshots: DataFrame) -> DataFrame:
         disk_token(5).alias("sectors_read"),
         disk_token(9).alias("sectors_written"),
     )
-    firsts = _first_line_per_snapshot(
-        lines, ["run_id", "host_id", "phase", "device"], ["sectors_read", "sectors_written"]
-    )
-    pairs = _phase_pairs(firsts, ["run_id", "host_id", "device"], ["sectors_read", "sectors_written"])
+    pairs = _first_lines_by_phase(lines, ["run_id", "host_id", "device"], ["sectors_read", "sectors_written"])
     return pairs.select(
         "run_id", "host_id", "device", _abs_delta("sectors_read").alias("sectors_read"),
         _abs_delta("sectors_written").alias("sectors_written"),
@@ -184,8 +223,7 @@ def net_interface_deltas(snapshots: DataFrame) -> DataFrame:
         "run_id", "host_id", "phase", "interface", "line_no", *[net_counter(i).alias(n) for n, i in NET_FIELDS.items()]
     )
     fields = ["rx_bytes", "tx_bytes", "rx_packets", "tx_packets"]
-    firsts = _first_line_per_snapshot(lines, ["run_id", "host_id", "phase", "interface"], fields)
-    pairs = _phase_pairs(firsts, ["run_id", "host_id", "interface"], fields)
+    pairs = _first_lines_by_phase(lines, ["run_id", "host_id", "interface"], fields)
     return pairs.select("run_id", "host_id", "interface", *[_abs_delta(f).alias(f) for f in fields])
 
 
@@ -225,14 +263,13 @@ def counter_snapshot_gaps(disk_snapshots: DataFrame, net_snapshots: DataFrame, d
 def counter_resets(disk_snapshots: DataFrame, net_snapshots: DataFrame, device: str = "vda1") -> DataFrame:
     """Kept hosts with a tracked counter smaller after than before: ``kind, run_id, host_id``."""
     d_fields = list(DISK_FIELDS)
-    d_pairs = _phase_pairs(disk_counters(disk_snapshots, device), ["run_id", "host_id"], d_fields)
+    d_pairs = _first_lines_by_phase(_device_lines(disk_snapshots, device), ["run_id", "host_id"], d_fields)
     n_lines = net_lines(net_snapshots).where(F.col("line_no") == 3)
     n_lines = n_lines.select(
         "run_id", "host_id", "phase", "line_no", *[net_counter(i).alias(n) for n, i in NET_FIELDS.items()]
     )
     n_fields = list(NET_FIELDS)
-    n_firsts = _first_line_per_snapshot(n_lines, ["run_id", "host_id", "phase"], n_fields)
-    n_pairs = _phase_pairs(n_firsts, ["run_id", "host_id"], n_fields)
+    n_pairs = _first_lines_by_phase(n_lines, ["run_id", "host_id"], n_fields)
 
     def went_down(fields: list[str]) -> Column:
         cond = F.lit(False)

@@ -30,7 +30,7 @@ def disk_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def disk_host_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Before-to-after vda1 deltas per run and host."""
-    return tm.disk_deltas(tm.disk_counters(_disk(spark, tables_dir)))
+    return tm.snapshot_disk_deltas(_disk(spark, tables_dir))
 
 
 def disk_io_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def net_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def net_host_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Before-to-after deltas of the first interface per run and host."""
-    return tm.net_deltas(tm.net_counters(_net(spark, tables_dir)))
+    return tm.snapshot_net_deltas(_net(spark, tables_dir))
 
 
 def net_io_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -202,6 +202,7 @@ def test_disk_reports(spark):
     deltas = tm.disk_deltas(tm.disk_counters(disk))
     got = sorted((r.host_id, r.sectors_read, r.sectors_written, r.ms_reading, r.ms_writing) for r in deltas.collect())
     assert got == [(1, 1001, 3000, 50, 110), (2, 400, 700, 31, 50)]
+    assert_same_rows(spark_rows(tm.snapshot_disk_deltas(disk)), spark_rows(deltas))
     assert tuple(tm.disk_averages(deltas).first())[1:] == (2, 700, 1850)
     assert tuple(tm.disk_averages(deltas, legacy=True).first())[1:] == (2, 40, 80)
 
@@ -211,6 +212,7 @@ def test_net_reports(spark):
     deltas = tm.net_deltas(tm.net_counters(net))
     got = sorted((r.host_id, r.rx_bytes, r.tx_bytes, r.rx_packets, r.tx_packets) for r in deltas.collect())
     assert got == [(1, 5001, 7000, 51, 70), (2, 1000, 3000, 10, 30)]
+    assert_same_rows(spark_rows(tm.snapshot_net_deltas(net)), spark_rows(deltas))
     assert tuple(tm.net_averages(deltas).first())[1:] == (2, 3000, 5000, 30, 50)
     assert tuple(tm.net_averages(deltas, legacy=True).first())[1:] == (2, 500, 1500, 5, 15)
 
