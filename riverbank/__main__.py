@@ -1,4 +1,4 @@
-"""Command-line jobs: ``python -m riverbank <job> ...`` (or ``spark-submit -m``-style launchers).
+"""Command-line jobs: ``python -m riverbank <job> ...``.
 
 Each job builds (or joins) a Spark session, runs one library job on files and writes or
 shows its result.  Results too large to print are written to ``--out`` folders by the
