@@ -77,13 +77,12 @@ def star_labels(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     Raises ``RuntimeError`` if the contraction has not converged after ``max_rounds``;
     unconverged labels are never returned.
     """
-    current = cut_lineage(normalised_edges(edges))
+    # A round leaves a star forest unchanged, so the first round runs without a check.
+    current = normalised_edges(edges)
     for _ in range(max_rounds):
+        current = cut_lineage(small_star(large_star(current)))
         if _is_star_forest(current):
             return current
-        current = cut_lineage(small_star(large_star(current)))
-    if _is_star_forest(current):
-        return current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 

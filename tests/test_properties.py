@@ -159,3 +159,12 @@ def test_word_file_reads_like_the_numbered_table(spark, sf001, scratch):
         assert_same_rows(spark_rows(from_file), spark_rows(wordgraph.vertices(spark, sf001)))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_components_without_edges(spark):
+    from riverbank.operators.components import connected_components
+
+    vertices = spark.range(5).select(F.col("id"))
+    edges = spark.createDataFrame([], "src BIGINT, dst BIGINT")
+    got = sorted((r.id, r.component) for r in connected_components(vertices, edges).collect())
+    assert got == [(i, i) for i in range(5)]
