@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverbank.operators import interactions as ops
 from riverbank.sources.files import read_table
-from riverbank.sources.interactions import parse_interaction_lines, parse_watch_lists, rejected_interaction_lines
+from riverbank.sources.interactions import (
+    feed_file_profile,
+    parse_interaction_lines,
+    parse_watch_lists,
+    rejected_interaction_lines,
+)
 
 
 def interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,6 +35,11 @@ def interaction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected_interaction_lines(read_table(spark, tables_dir, "interaction_lines"))
 
 
+def interaction_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data quality of each feed file: lines, rejected lines, mentions and time span."""
+    return feed_file_profile(read_table(spark, tables_dir, "interaction_lines"))
+
+
 def type_counts_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per type in 60-minute windows sliding every 30 minutes, in time order."""
     return ops.window_timeline(ops.type_counts(interactions(spark, tables_dir), "60 minutes", "30 minutes"))

@@ -104,6 +104,37 @@ def rejected_interaction_lines(lines: DataFrame, line_col: str = "line") -> Data
     return lines.where(bad).select(F.col("file_no").cast("bigint").alias("file_no"), F.col(line_col).alias("line"))
 
 
+def feed_file_profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Per feed file: ``file_no, n_lines, n_rejected, n_mentions, first_ts, last_ts``.
+
+    One pass and one aggregation (combined map-side) per file: the parsed row and the
+    field count come out of a generator, so the parser runs once per line.  Rejected lines
+    are those of :func:`rejected_interaction_lines`; mentions are lines of type exactly
+    'MT'; the times span the parsed timestamps.
+    """
+    parsed = F.from_csv(F.col(line_col), INTERACTION_DDL, INTERACTION_CSV_OPTIONS)
+    n_fields = F.size(regex_tokens(F.col(line_col), ","))
+    rows = lines.select(
+        F.col("file_no").cast("bigint").alias("file_no"),
+        F.inline(F.array(F.struct(parsed.alias("r"), n_fields.alias("n_fields")))),
+    )
+    r = F.col("r")
+    bad = (
+        (F.col("n_fields") != 4)
+        | r["userA"].isNull()
+        | r["userB"].isNull()
+        | r["timestamp"].isNull()
+        | r["type"].isNull()
+    )
+    return rows.groupBy("file_no").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(bad).alias("n_rejected"),
+        F.count_if(r["type"] == F.lit("MT")).alias("n_mentions"),
+        F.min(r["timestamp"]).alias("first_ts"),
+        F.max(r["timestamp"]).alias("last_ts"),
+    )
+
+
 def parse_watch_lists(watch_lists: DataFrame) -> DataFrame:
     """Watch-list members ``(list_id, userA)``.
 
