@@ -197,10 +197,9 @@ def io_report(disk_report: DataFrame, net_report: DataFrame) -> DataFrame:
     return disk.join(net, "run_id", "full")
 
 
-def disk_device_deltas(snapshots: DataFrame) -> DataFrame:
-    """Per run, host and block device with a line in both phases: sector deltas."""
+def _all_device_lines(snapshots: DataFrame) -> DataFrame:
     lines = disk_lines(snapshots).where(F.col("device").isNotNull() & (F.col("device") != ""))
-    lines = lines.select(
+    return lines.select(
         "run_id",
         "host_id",
         "phase",
@@ -209,7 +208,20 @@ def disk_device_deltas(snapshots: DataFrame) -> DataFrame:
         disk_token(5).alias("sectors_read"),
         disk_token(9).alias("sectors_written"),
     )
-    pairs = _first_lines_by_phase(lines, ["run_id", "host_id", "device"], ["sectors_read", "sectors_written"])
+
+
+def _all_interface_lines(snapshots: DataFrame) -> DataFrame:
+    lines = net_lines(snapshots).where(F.col("line_no") >= 3)
+    return lines.select(
+        "run_id", "host_id", "phase", "interface", "line_no", *[net_counter(i).alias(n) for n, i in NET_FIELDS.items()]
+    )
+
+
+def disk_device_deltas(snapshots: DataFrame) -> DataFrame:
+    """Per run, host and block device with a line in both phases: sector deltas."""
+    pairs = _first_lines_by_phase(
+        _all_device_lines(snapshots), ["run_id", "host_id", "device"], ["sectors_read", "sectors_written"]
+    )
     return pairs.select(
         "run_id", "host_id", "device", _abs_delta("sectors_read").alias("sectors_read"),
         _abs_delta("sectors_written").alias("sectors_written"),
@@ -218,15 +230,44 @@ def disk_device_deltas(snapshots: DataFrame) -> DataFrame:
 
 def net_interface_deltas(snapshots: DataFrame) -> DataFrame:
     """Per run, host and interface (lines 3 and on) with a line in both phases: deltas."""
-    lines = net_lines(snapshots).where(F.col("line_no") >= 3)
-    lines = lines.select(
-        "run_id", "host_id", "phase", "interface", "line_no", *[net_counter(i).alias(n) for n, i in NET_FIELDS.items()]
-    )
     fields = ["rx_bytes", "tx_bytes", "rx_packets", "tx_packets"]
-    pairs = _first_lines_by_phase(lines, ["run_id", "host_id", "interface"], fields)
+    pairs = _first_lines_by_phase(_all_interface_lines(snapshots), ["run_id", "host_id", "interface"], fields)
     return pairs.select("run_id", "host_id", "interface", *[_abs_delta(f).alias(f) for f in fields])
 
 
+def _went_down(fields: list[str]) -> Column:
+    """Names of the fields whose after value is smaller than their before value, in order."""
+    flagged = F.array(*[F.when(F.col(f"{f}_a") < F.col(f"{f}_b"), F.lit(f)) for f in fields])
+    return F.filter(flagged, lambda name: name.isNotNull())
+
+
+def _resets(pairs: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
+    return pairs.select(*keys, _went_down(fields).alias("counters")).where(F.size("counters") > 0)
+
+
+def disk_device_resets(snapshots: DataFrame) -> DataFrame:
+    """Every block device whose sector counters went down between phases.
+
+    ``run_id, host_id, device, counters``: one row per run, host and device with a line in
+    both phases and at least one counter smaller after than before; ``counters`` names
+    them.  The absolute deltas of :func:`disk_device_deltas` hide such resets.
+    """
+    fields = ["sectors_read", "sectors_written"]
+    keys = ["run_id", "host_id", "device"]
+    return _resets(_first_lines_by_phase(_all_device_lines(snapshots), keys, fields), keys, fields)
+
+
+def net_interface_resets(snapshots: DataFrame) -> DataFrame:
+    """Every network interface whose byte or packet counters went down between phases.
+
+    ``run_id, host_id, interface, counters``, as :func:`disk_device_resets` for the
+    interfaces on lines 3 and on, not only the first one listed.
+    """
+    fields = ["rx_bytes", "tx_bytes", "rx_packets", "tx_packets"]
+    keys = ["run_id", "host_id", "interface"]
+    return _resets(_first_lines_by_phase(_all_interface_lines(snapshots), keys, fields), keys, fields)
+
+
 def _phase_presence(usable: DataFrame, hosts: DataFrame, kind: str) -> DataFrame:
     flags = usable.groupBy("run_id", "host_id").agg(
         F.max((F.col("phase") == BEFORE).cast("int")).alias("b"),

@@ -80,6 +80,16 @@ def net_interface_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tm.net_interface_deltas(_net(spark, tables_dir))
 
 
+def disk_device_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Block devices whose sector counters went down between phases, per run and host."""
+    return tm.disk_device_resets(_disk(spark, tables_dir))
+
+
+def net_interface_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interfaces whose byte or packet counters went down between phases, per run and host."""
+    return tm.net_interface_resets(_net(spark, tables_dir))
+
+
 def counter_snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hosts left out of the reports for a missing snapshot or line."""
     return tm.counter_snapshot_gaps(_disk(spark, tables_dir), _net(spark, tables_dir))
