@@ -117,6 +117,17 @@ def neighbor_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return counts.join(vertices.select("id", "n_words"), "id").select("id", "n_neighbors", "n_words")
 
 
+def neighbor_lists(edges: DataFrame) -> DataFrame:
+    """Sorted neighbour ids of every linked interval: ``id, neighbors, n_neighbors``.
+
+    The graph is symmetric, so a vertex's neighbours are the sources of its incoming
+    edges.  The list of a vertex is one row by definition: a word held by a large share of
+    all intervals makes each of its holders' lists that long.
+    """
+    lists = edges.groupBy(F.col("dst").alias("id")).agg(F.sort_array(F.collect_list("src")).alias("neighbors"))
+    return lists.select("id", "neighbors", F.size("neighbors").cast("long").alias("n_neighbors"))
+
+
 def avg_neighbor_words(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Mean word count of each linked interval's neighbours: ``id, avg_words``."""
     return aggregate_neighbors(vertices, edges, F.avg("src_n_words").cast("double").alias("avg_words"))

@@ -85,6 +85,11 @@ def word_graph_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return wg.neighbor_counts(v, wg.shared_word_edges(v))
 
 
+def word_graph_neighbor_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted neighbour ids of every linked interval, the adjacency the counts come from."""
+    return wg.neighbor_lists(wg.shared_word_edges(vertices(spark, tables_dir)))
+
+
 def word_graph_isolated_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intervals that share no word with any other interval, with their words."""
     v = vertices(spark, tables_dir)
