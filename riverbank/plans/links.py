@@ -144,10 +144,4 @@ def link_in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     Shows how concentrated the follower graph is on its hubs: the per-target sums of both
     PageRanks are combined map-side because of them.
     """
-    edges = link_edges_numeric(spark, tables_dir)
-    degrees = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
-    return (
-        gops.edge_vertices(edges)
-        .join(degrees, "id", "left")
-        .select("id", F.coalesce(F.col("in_degree"), F.lit(0)).cast("bigint").alias("in_degree"))
-    )
+    return gops.in_degrees(link_edges_numeric(spark, tables_dir))
