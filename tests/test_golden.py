@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riverbank.operators import components as cops
+from riverbank.operators import graph as gops
 from riverbank.operators import interactions as iops
 from riverbank.operators import ranking
 from riverbank.operators import telemetry as tm
@@ -254,3 +255,23 @@ def test_dense_ids_follow_bucket_then_order(spark):
     df = spark.createDataFrame([("b", 2), ("a", 9), ("b", 1), ("a", 3)], "day STRING, pos INT")
     got = sorted((r.id, r.day, r.pos) for r in with_dense_ids(df, ["day"], "pos").collect())
     assert got == [(0, "a", 3), (1, "a", 9), (2, "b", 1), (3, "b", 2)]
+
+
+def test_device_and_interface_resets(spark):
+    disk, net = snapshot_tables(spark)
+    assert spark_rows(tm.disk_device_resets(disk)) == [(1, 2, "vda1", ["sectors_read", "sectors_written"])]
+    assert spark_rows(tm.net_interface_resets(net)) == []
+    # Host 1's loopback receive bytes drop from 1 to 0; its other counters stay put.
+    lower = F.when(
+        F.col("snapshot_path").endswith("dev_stats1a.txt") & (F.col("line_no") == 4),
+        F.lit("    lo: 0 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16"),
+    ).otherwise(F.col("line"))
+    dropped = net.withColumn("line", lower)
+    assert spark_rows(tm.net_interface_resets(dropped)) == [(1, 1, "lo", ["rx_bytes"])]
+
+
+def test_degrees_count_repeats_and_keep_zero_rows(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 2), (2, 3), (4, 4)], "src BIGINT, dst BIGINT")
+    assert sorted(spark_rows(gops.out_degrees(edges))) == [(1, 2), (2, 1), (3, 0), (4, 1)]
+    assert sorted(spark_rows(gops.in_degrees(edges))) == [(1, 0), (2, 2), (3, 1), (4, 1)]
+    assert spark_rows(gops.out_degrees(edges.limit(0))) == []
