@@ -35,15 +35,24 @@ def _tokens(line: Column) -> Column:
     return regex_tokens(line, EDGE_SEPARATOR)
 
 
+def _once_per_line(lines: DataFrame, line: Column, parsed: Column) -> DataFrame:
+    """``line`` and the fields of the ``parsed`` struct, which is evaluated once per line.
+
+    The struct goes through ``inline`` (a generator): a filter on its fields cannot be
+    pushed below a generator, where it would re-run the split and the integer checks.
+    """
+    return lines.select(line.alias("line"), F.inline(F.array(parsed)))
+
+
 def text_edge_flags(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every line with its text-key parse: ``line, src, dst, accepted``."""
     tokens = _tokens(F.col(line_col))
-    return lines.select(
-        F.col(line_col).alias("line"),
+    parsed = F.struct(
         F.get(tokens, 0).alias("src"),
         F.get(tokens, 1).alias("dst"),
         (F.size(tokens) >= 2).alias("accepted"),
     )
+    return _once_per_line(lines, F.col(line_col), parsed)
 
 
 def parse_text_edges(lines: DataFrame, line_col: str = "line") -> ParsedEdges:
@@ -59,16 +68,15 @@ def numeric_edge_flags(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every line with its numeric-key parse: ``line, src, dst, skipped, accepted``."""
     line = F.col(line_col)
     tokens = _tokens(line)
-    src = strict_bigint(F.get(tokens, 0))
-    dst = strict_bigint(F.get(tokens, 1))
     skipped = (line == "") | line.startswith("#")
-    return lines.select(
-        line.alias("line"),
-        src.alias("src"),
-        dst.alias("dst"),
+    parsed = F.struct(
+        strict_bigint(F.get(tokens, 0)).alias("src"),
+        strict_bigint(F.get(tokens, 1)).alias("dst"),
         skipped.alias("skipped"),
-        (~skipped & src.isNotNull() & dst.isNotNull()).alias("accepted"),
     )
+    flagged = _once_per_line(lines, line, parsed)
+    accepted = ~F.col("skipped") & F.col("src").isNotNull() & F.col("dst").isNotNull()
+    return flagged.select("line", "src", "dst", "skipped", accepted.alias("accepted"))
 
 
 def parse_numeric_edges(lines: DataFrame, line_col: str = "line") -> ParsedEdges:
