@@ -37,18 +37,23 @@ def snapshot_keys(path: Column, kind: str) -> tuple[Column, Column, Column]:
     return run_id, host_id, phase
 
 
+def _keyed_lines(snapshots: DataFrame, kind: str, fields: list[Column]) -> DataFrame:
+    """``run_id, host_id, phase, line_no`` and ``fields`` of every line of a ``kind`` snapshot.
+
+    The keys and fields are one struct emitted through ``inline`` (a generator), so the
+    path pattern and the line split run once per line: filters on the results (a device
+    name, a line number) cannot be pushed below a generator and re-run them there.
+    """
+    run_id, host_id, phase = snapshot_keys(F.col("snapshot_path"), kind)
+    parsed = F.struct(run_id.alias("run_id"), host_id.alias("host_id"), phase.alias("phase"), *fields)
+    return snapshots.select(F.col("line_no"), F.inline(F.array(parsed))).where(F.col("run_id").isNotNull())
+
+
 def disk_lines(snapshots: DataFrame) -> DataFrame:
     """Disk snapshot lines with keys and tokens: ``run_id, host_id, phase, line_no, device, tokens``."""
-    run_id, host_id, phase = snapshot_keys(F.col("snapshot_path"), DISK_KIND)
     tokens = space_tokens(F.col("line"))
-    return snapshots.select(
-        run_id.alias("run_id"),
-        host_id.alias("host_id"),
-        phase.alias("phase"),
-        F.col("line_no"),
-        F.get(tokens, 2).alias("device"),
-        tokens.alias("tokens"),
-    ).where(F.col("run_id").isNotNull())
+    lines = _keyed_lines(snapshots, DISK_KIND, [F.get(tokens, 2).alias("device"), tokens.alias("tokens")])
+    return lines.select("run_id", "host_id", "phase", "line_no", "device", "tokens")
 
 
 def disk_token(index: int) -> Column:
@@ -63,16 +68,10 @@ def net_lines(snapshots: DataFrame) -> DataFrame:
     splits on runs of spaces into counters numbered from 1 (``counters[0]`` is counter 1).
     A name fused to its first counter (``eth0:123``) is therefore read correctly.
     """
-    run_id, host_id, phase = snapshot_keys(F.col("snapshot_path"), NET_KIND)
     head, tail = first_token_split(F.col("line"), ":")
-    return snapshots.select(
-        run_id.alias("run_id"),
-        host_id.alias("host_id"),
-        phase.alias("phase"),
-        F.col("line_no"),
-        F.trim(head).alias("interface"),
-        space_tokens(tail).alias("counters"),
-    ).where(F.col("run_id").isNotNull())
+    fields = [F.trim(head).alias("interface"), space_tokens(tail).alias("counters")]
+    lines = _keyed_lines(snapshots, NET_KIND, fields)
+    return lines.select("run_id", "host_id", "phase", "line_no", "interface", "counters")
 
 
 def net_counter(number: int) -> Column:
