@@ -10,7 +10,9 @@ exchange their best packings.  Only piece lengths take part in the evolution.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import unicodedata
 import zlib
 from bisect import bisect_left, insort
@@ -33,43 +35,58 @@ ISLANDS, EPOCHS, GENERATIONS, POPULATION = 3, 2, 4, 4
 VOCABULARY = "word_bpe_49k.json"
 
 
-class WordTokens:
+class WordTokens(dict):
     """Token ids of blank-separated words, as packed little-endian 32-bit integers.
 
     The vocabulary drops white space and never joins across it, so a text's ids are its
-    words' ids in order, and each different word needs encoding only once.
+    words' ids in order, and each different word needs encoding only once.  Words of common
+    scripts take the vocabulary's merges in a faster coder; others the tokenizer itself.
     """
 
     MOST = 500_000  # words remembered
+    END = b"\xff"  # marks a word's end; it occurs in no UTF-8 text
+    ASCII_PARTS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+    PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
     def __init__(self, vocabulary: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[bytes, bytes] = {}
-        # The vocabulary's own split pattern and its printable stand-ins for bytes.
-        self.split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+        model = json.loads(vocabulary)["model"]
+        # The vocabulary's printable stand-ins for bytes.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
-        self.stand_in = {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
-
-    def encode_word(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if "<|" in text or max(text) > "ɏ":  # rare: special tokens and other scripts
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        own = lambda token: bytes(byte[c] for c in token.removesuffix("</w>")) + self.END * token.endswith("</w>")
+        # Lower ranks merge first: a last byte with the end mark, then the merges in order.
+        ranks = {bytes([b]): 256 + b for b in range(256)} | {bytes([b]) + self.END: b for b in range(255)}
+        for merge in model["merges"]:
+            ranks.setdefault(own("".join(merge if isinstance(merge, list) else merge.split(" "))), len(ranks) + 1)
+        self.coder = Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+        ids = {own(token): i for token, i in model["vocab"].items() if not token.startswith("<|")}
+        self.ids = np.zeros(len(ranks) + 2, "<u4")
+        for token, rank in ranks.items():
+            self.ids[rank] = ids.get(token, 0)
+
+    def __missing__(self, word: bytes) -> bytes:
+        plain = b"<|" not in word and min(word) > 0x20  # neither special tokens nor control characters
+        if plain and word.isascii():
+            parts = self.ASCII_PARTS.findall(word.lower())
         else:
-            parts = self.split.findall(unicodedata.normalize("NFC", text).lower())
-            model = self.tokenizer.model
-            ids = [t.id for p in parts for t in model.tokenize(p.encode().decode("latin-1").translate(self.stand_in))]
-        return np.array(ids, "<u4").tobytes()
+            text = word.decode("utf-8", "replace")
+            if not plain or max(text) > "ɏ":  # the last Latin letter of the usual blocks
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                return self.setdefault(word, np.array(ids, "<u4").tobytes())
+            parts = [p.encode() for p in self.PARTS.findall(unicodedata.normalize("NFC", text).lower())]
+        ranks = [r for p in parts for r in self.coder._encode_single_piece(p + self.END)]
+        return self.setdefault(word, self.ids[ranks].tobytes())
 
     def encode(self, text: bytes) -> bytes:
-        words, known = text.split(), self.known
-        if len(known) > self.MOST:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self.encode_word(word)
-        return b"".join(map(known.__getitem__, words))
+        if len(self) > self.MOST:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(2)
