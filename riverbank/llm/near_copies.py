@@ -1,21 +1,18 @@
 """Near-duplicate documents by an n-gram Jaccard join.
 
 Documents are rows and n-grams columns of a sparse 0/1 matrix; its product with its own
-transpose holds every pair's overlap.  Only a few blocks of that product matter.  Two sets
-of Jaccard similarity ``s`` share one of their first ``n - ceil(s * n) + 1`` n-grams under
-any common order, so documents that share none of these never meet.  Rare n-grams come
-first in the order, which keeps common passages from bringing unrelated documents together.
-Within a block the overlaps are accumulated as dense products of column slices, pairs below
-the bound that their sizes set are discarded, and a spanning tree of the links goes out.
+transpose holds every pair's overlap.  Only a few blocks of that product matter: documents
+meet in a block if any of ``BANDS`` keys of ``DEPTH`` minimum hashes agree, which two sets
+of similarity 0.8 miss with a chance below 1 in 10^10, and unrelated ones hardly ever reach
+by a shared passage.  Within a block the overlaps are accumulated as dense products of
+column slices, pairs below the bound that their sizes set are discarded, and a spanning
+tree of the links goes out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +23,11 @@ from riverbank.sources.files import read_table
 
 WORDS = 5
 PERCENT = 80
-CELLS = 1 << 20  # counters of n-gram frequency; they only order the n-grams
+BANDS, DEPTH = 48, 4
 BLOCK = 1024  # documents of one cluster multiplied together
 COLUMNS = 4096  # n-grams multiplied at once
+_ORDERS = (mix(np.arange(1, BANDS * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
+_BAND = np.repeat(np.arange(BANDS, dtype=np.uint64), DEPTH) << np.uint64(32)
 
 
 def shingles(text: bytes, words: int = WORDS) -> np.ndarray:
@@ -40,23 +39,13 @@ def shingles(text: bytes, words: int = WORDS) -> np.ndarray:
     return np.unique(span_hashes(hashes, min(words, max(1, len(hashes)))))
 
 
-def frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
-    """How common n-grams are, as the binary logarithm of the count of each hash cell.
-
-    Every text is counted.  The table has a fixed size; the result of the join does not
-    depend on it, since any order of the n-grams finds the same pairs.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, np.uint64)
-        for batch in batches:
-            for text in batch.column(0).cast(pa.large_binary()):
-                np.add.at(cells, (shingles(text.as_py(), words) % np.uint64(CELLS)).astype(np.int64), np.uint64(1))
-        yield pa.RecordBatch.from_arrays([pa.array([cells.tobytes()], pa.binary())], ["cells"])
-
-    counted = texts.select("text").mapInArrow(count, "cells binary").rdd.map(lambda r: np.frombuffer(r.cells, np.uint64))
-    total = counted.treeReduce(np.add) if counted.getNumPartitions() else np.zeros(CELLS, np.uint64)
-    return np.log2(total + 1.0).astype(np.uint8)
+def band_keys(found: np.ndarray) -> list[int]:
+    """One key per band, from the smallest of the n-grams' hashes in ``DEPTH`` different orders."""
+    short = (found >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(_ORDERS), 2**32 - 1, np.uint32)
+    for at in range(0, len(short), 4096):
+        np.minimum(least, (short[at : at + 4096] * _ORDERS[:, None]).min(1), out=least)
+    return span_hashes(least.astype(np.uint64) + _BAND, DEPTH)[::DEPTH].astype(np.int64).tolist()
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -98,28 +87,24 @@ def near_duplicates(
     Rows may repeat an id only with the same text.
     """
     texts = id_and_text(docs, id_col, text_col)
-    classes = frequency_classes(texts, words)
-
-    def first_shingles(ids: list, data: list[bytes]) -> dict[str, list]:
-        out: dict[str, list] = {"doc_id": ids, "n": [], "a": [], "b": [], "first": []}
-        for text in data:
-            found = shingles(text, words)
-            n = len(found)
-            order = np.lexsort((found, classes[(found % np.uint64(CELLS)).astype(np.int64)]))
-            first = found[order[: n - -(-percent * n // 100) + 1]]
-            out["n"].append(n)
-            out["a"].append(int(found.sum().astype(np.int64)) if n else 0)
-            out["b"].append(int(mix(found).sum().astype(np.int64)) if n else 0)
-            out["first"].append(first.astype(np.int64).tolist())
-        return out
-
-    sets = cut_lineage(map_texts(texts, "doc_id {id}, n long, a long, b long, first array<long>", first_shingles))
+
+    def describe(ids: list, data: list[bytes]) -> dict[str, list]:
+        sets = [shingles(t, words) for t in data]
+        return {
+            "doc_id": ids,
+            "n": [len(s) for s in sets],
+            "a": [int(s.sum().astype(np.int64)) for s in sets],
+            "b": [int(mix(s).sum().astype(np.int64)) for s in sets],
+            "keys": [band_keys(s) if len(s) else [] for s in sets],
+        }
+
+    sets = cut_lineage(map_texts(texts, "doc_id {id}, n long, a long, b long, keys array<long>", describe))
     # Documents with equal sets are one row of the matrix, named by the smallest id.
-    alike = sets.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc_id").alias("row"), F.min_by("first", "doc_id").alias("first"))
+    alike = sets.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc_id").alias("row"), F.min_by("keys", "doc_id").alias("keys"))
     alike = cut_lineage(alike)
-    entries = alike.select("row", F.explode("first").alias("gram"))
-    meeting = entries.groupBy("gram").agg(F.min("row").alias("least"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    edges = entries.join(meeting.repartition("times", "gram"), "gram").where("row != least").select(
+    entries = alike.select("row", F.explode("keys").alias("key"))
+    meeting = entries.groupBy("key").agg(F.min("row").alias("least"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    edges = entries.join(meeting.repartition("times", "key"), "key").where("row != least").select(
         F.col("row").alias("src"), F.col("least").alias("dst")
     )
     edges = cut_lineage(edges.distinct())
