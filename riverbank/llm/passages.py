@@ -85,9 +85,10 @@ def remove_repeated(
     Returns ``doc_id, n_words, n_removed, kept`` for every row; ``kept`` is the remaining
     words, joined by one blank.  All windows are judged on the texts as given.  A null text
     has no words; a text shorter than a window loses none.  Rows may repeat an id only with
-    the same text; they count as two texts.
+    the same text; they count as two texts.  Rows without an id are left out.
     """
-    texts = id_and_text(docs, id_col, text_col)
+    # The same filter everywhere lets both joins below share one shuffle of the texts.
+    texts = id_and_text(docs, id_col, text_col).where("doc_id is not null")
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
     def places(ids: list, data: list[bytes]) -> dict[str, list]:
