@@ -141,8 +141,8 @@ def near_duplicates(
         .groupBy("bucket").applyInPandas(multiply, f"src {id_type}, dst {id_type}")
     )
     groups = connected_components(alike.select(F.col("row").alias("id")), cut_lineage(links))
-    named = alike.select("n", "a", "b", "row").join(groups, F.col("row") == F.col("id")).select("n", "a", "b", "component")
-    return sets.select("doc_id", "n", "a", "b").join(named.repartition("component"), ["n", "a", "b"], "left").select(
+    named = alike.select("n", "a", "b", "row").join(groups, F.col("row") == F.col("id")).select("row", "n", "a", "b", "component")
+    return sets.select("doc_id", "n", "a", "b").join(named.repartition("row"), ["n", "a", "b"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
 

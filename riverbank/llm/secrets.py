@@ -96,12 +96,12 @@ def find_secrets(
         "*", F.sha2(F.col("span")["value"], 256).alias("hash")
     )
     # Distinct places first, so that a token copied everywhere is combined before it is counted.
-    places = tokens.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one"))
+    places = tokens.select("hash", "owner", "repository").distinct()
     owners = places.groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
     use = owners.groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
-    live = use.where((F.col("owners") == 1) & (F.col("repositories") <= most_repositories)).select("hash")
+    live = use.where((F.col("owners") == 1) & (F.col("repositories") <= most_repositories))
     # A live token lies in few repositories, so no group of spans here is large.
-    owned = tokens.join(live.repartition("hash"), "hash", "left_semi").groupBy("doc_id").agg(
+    owned = tokens.join(live.repartition("repositories", "hash"), "hash", "left_semi").groupBy("doc_id").agg(
         F.collect_set("span").alias("owned")
     )
     none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
