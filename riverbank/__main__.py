@@ -139,7 +139,7 @@ def _statistics(args: argparse.Namespace) -> None:
         tm.disk_averages(tm.snapshot_disk_deltas(disk), legacy=legacy),
         tm.net_averages(tm.snapshot_net_deltas(net), legacy=legacy),
     ).orderBy("run_id")
-    _emit(report, args.out, args.rows)
+    _emit(report, args.out, args.rows or report.count())
 
 
 def parser() -> argparse.ArgumentParser:
@@ -199,7 +199,7 @@ def parser() -> argparse.ArgumentParser:
     j.add_argument("root", help="the statistics/ folder")
     j.add_argument("--true-means", action="store_true", help="sector fields and true means instead of the legacy figures")
     j.add_argument("--out")
-    j.add_argument("--rows", type=int, default=1000)
+    j.add_argument("--rows", type=int, help="runs to print; all by default")
     j.set_defaults(run=_statistics)
     return p
 

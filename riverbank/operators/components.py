@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbank.session import cut_lineage
+from riverbank.session import cut_lineage, spread
 
 
 def normalised_edges(edges: DataFrame) -> DataFrame:
@@ -35,8 +35,9 @@ def normalised_edges(edges: DataFrame) -> DataFrame:
 def large_star(edges: DataFrame) -> DataFrame:
     """Link every strictly larger neighbour of each node to the node's smallest neighbour or itself."""
     smaller = edges.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"))
+    smaller = spread(smaller)
     return (
-        edges.join(smaller, edges["a"] == smaller["u"], "left")
+        edges.join(smaller, F.col("a") == F.col("u"), "left")
         .select(F.coalesce(F.col("m"), F.col("a")).alias("a"), F.col("b"))
         .distinct()
     )
@@ -45,7 +46,7 @@ def large_star(edges: DataFrame) -> DataFrame:
 def small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("b").agg(F.min("a").alias("m"))
-    joined = edges.join(smallest, "b")
+    joined = edges.join(spread(smallest), "b")
     return (
         joined.where(F.col("a") != F.col("m"))
         .select(F.col("m").alias("a"), F.col("a").alias("b"))

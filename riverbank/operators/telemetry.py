@@ -145,8 +145,12 @@ def snapshot_net_deltas(snapshots: DataFrame, interface: str | None = None) -> D
 
 
 def _floored_mean(c: str) -> Column:
-    total = F.sum(F.col(c).cast("decimal(38,0)"))
-    return F.floor(total / F.count(F.lit(1))).cast("bigint")
+    return _floored_share(F.sum(F.col(c).cast("decimal(38,0)")))
+
+
+def _floored_share(total: Column) -> Column:
+    """``total`` over the number of rows; whole-number division, as a rounded quotient may reach the next one."""
+    return F.call_function("div", total, F.count(F.lit(1)).cast("decimal(38,0)")).cast("bigint")
 
 
 def disk_averages(deltas: DataFrame, legacy: bool = False) -> DataFrame:
@@ -171,11 +175,8 @@ def net_averages(deltas: DataFrame, legacy: bool = False) -> DataFrame:
     """
     fields = ["rx_bytes", "tx_bytes", "rx_packets", "tx_packets"]
     if legacy:
-        hosts = F.count(F.lit(1))
-        aggs = [
-            F.floor(F.max_by(F.col(f), F.col("host_id")).cast("decimal(38,0)") / hosts).cast("bigint").alias(f"avg_{f}")
-            for f in fields
-        ]
+        last = lambda f: F.max_by(F.col(f), F.col("host_id")).cast("decimal(38,0)")
+        aggs = [_floored_share(last(f)).alias(f"avg_{f}") for f in fields]
     else:
         aggs = [_floored_mean(f).alias(f"avg_{f}") for f in fields]
     return deltas.groupBy("run_id").agg(F.count(F.lit(1)).alias("hosts"), *aggs)

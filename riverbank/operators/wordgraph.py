@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from riverbank.operators.components import connected_components
 from riverbank.operators.graph import one_row
+from riverbank.session import spread
 
 
 def word_postings(vertices: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def word_holders(vertices: DataFrame) -> DataFrame:
 
 def shared_words(vertices: DataFrame) -> DataFrame:
     """Postings of the words held by at least two intervals: ``word, id``."""
-    return word_postings(vertices).join(word_holders(vertices).select("word"), "word", "left_semi")
+    return word_postings(vertices).join(spread(word_holders(vertices).select("word")), "word", "left_semi")
 
 
 # Holders per join task for one word: a word with more holders is split into
@@ -65,7 +66,7 @@ def shared_word_edges(vertices: DataFrame, bucket: int = SALT_BUCKET) -> DataFra
     holders = word_holders(vertices).select(
         "word", F.ceil(F.col("holders") / F.lit(bucket)).cast("int").alias("buckets")
     )
-    postings = word_postings(vertices).join(holders, "word")
+    postings = word_postings(vertices).join(spread(holders), "word")
     left = postings.select(
         "word",
         F.pmod(F.xxhash64("id"), F.col("buckets")).cast("int").alias("salt"),
@@ -174,9 +175,9 @@ def most_popular_word(vertices: DataFrame) -> DataFrame:
 
 
 def _top_word_holders(vertices: DataFrame) -> DataFrame:
-    """Ids of linked intervals holding the top word."""
+    """Ids of linked intervals holding the top word; every interval that holds it is linked."""
     top = F.broadcast(most_popular_word(vertices).select("word"))  # at most one row
-    return word_postings(vertices).join(top, "word").join(linked_ids(vertices), "id", "left_semi").select("id")
+    return word_postings(vertices).join(top, "word").select("id")
 
 
 def vertex_has_word(vertices: DataFrame, word: str) -> DataFrame:
@@ -207,10 +208,10 @@ def word_star_edges(vertices: DataFrame) -> DataFrame:
     It connects exactly the same intervals as the full pair graph, with one edge per
     posting instead of one per pair.
     """
-    postings = shared_words(vertices)
+    postings = word_postings(vertices)
     centres = postings.groupBy("word").agg(F.min("id").alias("centre"))
     return (
-        postings.join(centres, "word")
+        postings.join(spread(centres), "word")
         .where(F.col("id") != F.col("centre"))
         .select(F.col("centre").alias("src"), F.col("id").alias("dst"))
     )

@@ -44,6 +44,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of the small, aggregated side of a join out evenly before the join.
+
+    An aggregation by the join key leaves its result partitioned for the join, and Spark
+    does not split a skewed partition of such a join.  Rows dealt out anew reach it by a
+    plain shuffle on both sides, so a key that holds much of the large side is split.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a DataFrame over it.
 
