@@ -59,16 +59,17 @@ def _device_lines(snapshots: DataFrame, device: str) -> DataFrame:
     )
 
 
-def _usable_net_lines(snapshots: DataFrame, interface: str | None = None) -> DataFrame:
-    """Target lines with at least ten integer counters: line 3, or the named interface's lines."""
+def _target_net_lines(snapshots: DataFrame, interface: str | None = None, complete: bool = False) -> DataFrame:
+    """Target lines: line 3, or the named interface's lines; with ``complete``, only those with ten integer counters."""
     lines = net_lines(snapshots)
     if interface is None:
         lines = lines.where(F.col("line_no") == 3)
     else:
         lines = lines.where((F.col("line_no") >= 3) & (F.col("interface") == F.lit(interface)))
-    first_ten = F.slice(F.col("counters"), 1, 10)
-    usable = (F.size("counters") >= 10) & F.forall(first_ten, lambda c: c.rlike("^[0-9]+$"))
-    return lines.where(usable).select(
+    if complete:
+        first_ten = F.slice(F.col("counters"), 1, 10)
+        lines = lines.where((F.size("counters") >= 10) & F.forall(first_ten, lambda c: c.rlike("^[0-9]+$")))
+    return lines.select(
         "run_id", "host_id", "phase", "line_no", "interface", *[net_counter(i).alias(n) for n, i in NET_FIELDS.items()]
     )
 
@@ -89,7 +90,7 @@ def net_counters(snapshots: DataFrame, interface: str | None = None) -> DataFram
     with ``interface`` the lowest-numbered line of that interface.
     """
     return _first_line_per_snapshot(
-        _usable_net_lines(snapshots, interface),
+        _target_net_lines(snapshots, interface, complete=True),
         ["run_id", "host_id", "phase"],
         ["interface", "rx_bytes", "tx_bytes", "rx_packets", "tx_packets"],
     ).where(F.col("rx_bytes").isNotNull() & F.col("tx_bytes").isNotNull())
@@ -135,12 +136,12 @@ def snapshot_disk_deltas(snapshots: DataFrame, device: str = "vda1") -> DataFram
 
 
 def snapshot_net_deltas(snapshots: DataFrame, interface: str | None = None) -> DataFrame:
-    """Network deltas per kept host straight from the snapshots, in one aggregation per host."""
+    """Network deltas per kept host straight from the snapshots, in one aggregation per host.
+
+    A host is kept if both phases have the target line; a counter missing from it gives a null delta.
+    """
     fields = ["rx_bytes", "tx_bytes", "rx_packets", "tx_packets"]
-    lines = _usable_net_lines(snapshots, interface).where(
-        F.col("rx_bytes").isNotNull() & F.col("tx_bytes").isNotNull()
-    )
-    pairs = _first_lines_by_phase(lines, ["run_id", "host_id"], fields)
+    pairs = _first_lines_by_phase(_target_net_lines(snapshots, interface), ["run_id", "host_id"], fields)
     return pairs.select("run_id", "host_id", *[_abs_delta(f).alias(f) for f in fields])
 
 

@@ -3,7 +3,7 @@
 from riverbank.sources.edges import ParsedEdges, parse_numeric_edges, parse_text_edges, read_edge_lines
 from riverbank.sources.files import preview, query_view, rank_report, read_parquet, read_table
 from riverbank.sources.interactions import (
-    INTERACTION_SCHEMA,
+    INTERACTION_DDL,
     parse_interaction_lines,
     parse_watch_lists,
     read_interactions,
@@ -13,7 +13,7 @@ from riverbank.sources.snapshots import disk_lines, net_lines, read_snapshot_fil
 from riverbank.sources.words import parse_vertex_words, read_vertex_words, with_dense_ids, with_line_numbers
 
 __all__ = [
-    "INTERACTION_SCHEMA",
+    "INTERACTION_DDL",
     "ParsedEdges",
     "disk_lines",
     "net_lines",

@@ -1,9 +1,9 @@
 """Interaction stream: headerless CSV files ``<file_no>.csv`` of ``userA,userB,timestamp,type``.
 
 ``userA`` acts on ``userB``; ``type`` is RT (retweet), MT (mention) or RE (reply).  The
-schema is declared, never inferred, and the same Univocity CSV parser reads both the
-files (batch or streaming) and raw lines held in a table (through ``from_csv``), so a line
-means the same thing on every path:
+schema is declared, never inferred, and ``from_csv`` parses the lines of files (batch or
+streaming) and raw lines held in a table alike, so a line means the same thing on every
+path:
 
 * fields are split at commas; missing fields are null and fields past the fourth are
   ignored;
@@ -17,18 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riverbank.functions.text import regex_tokens, strict_int
 
-INTERACTION_SCHEMA = T.StructType(
-    [
-        T.StructField("userA", T.IntegerType()),
-        T.StructField("userB", T.IntegerType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("type", T.StringType()),
-    ]
-)
 INTERACTION_DDL = "userA INT, userB INT, timestamp TIMESTAMP, type STRING"
 
 # Reader options: plain comma splitting (quoting off), PERMISSIVE so a bad field becomes
@@ -70,22 +61,15 @@ def read_interactions(
 
     As a stream, new files are picked up in arrival order (the feed delivers them in
     ``file_no`` order); ``max_files_per_trigger`` bounds how many enter one micro-batch.
-    ``file_no`` comes from the file name.
+    ``file_no`` comes from the file name.  The files are read as lines, since Spark's CSV
+    reader skips blank ones; here a blank line is a row of nulls.
     """
-    reader = spark.readStream if streaming else spark.read
-    reader = reader.schema(INTERACTION_SCHEMA).options(**INTERACTION_CSV_OPTIONS)
-    reader = reader.option("pathGlobFilter", "*.csv")
+    reader = (spark.readStream if streaming else spark.read).option("pathGlobFilter", "*.csv")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.csv(folder)
     file_no = F.regexp_extract(F.col("_metadata.file_name"), FILE_NAME_PATTERN, 1)
-    return raw.select(
-        F.when(file_no != "", file_no.cast("bigint")).alias("file_no"),
-        "userA",
-        "userB",
-        F.col("timestamp").alias("ts"),
-        "type",
-    )
+    lines = reader.text(folder).select(F.when(file_no != "", file_no.cast("bigint")).alias("file_no"), "value")
+    return parse_interaction_lines(lines, "value")
 
 
 def rejected_interaction_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

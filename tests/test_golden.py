@@ -74,6 +74,19 @@ def test_files_read_like_table_lines(spark, scratch):
     assert_same_rows(spark_rows(from_files), spark_rows(parse_interaction_lines(interaction_table(spark))))
 
 
+def test_blank_lines_are_rows_of_nulls(spark, scratch):
+    lines = ["1,2,2012-07-01 00:05:00,RT", "", "  ", "3,4,2012-07-01 00:06:00,MT"]  # made up for the test
+    with open(os.path.join(scratch, "1.csv"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    table = parse_interaction_lines(spark.createDataFrame([(1, x) for x in lines], "file_no LONG, line STRING"))
+    assert table.count() == 4
+    assert table.where("userA is null and userB is null and ts is null and type is null").count() == 2
+    assert_same_rows(spark_rows(read_interactions(spark, scratch)), spark_rows(table))
+    stream = read_interactions(spark, scratch, streaming=True).writeStream.format("memory").queryName("blank_lines")
+    stream.trigger(availableNow=True).option("checkpointLocation", os.path.join(scratch, "cp")).start().awaitTermination()
+    assert_same_rows(spark_rows(spark.table("blank_lines")), spark_rows(table))
+
+
 EDGES = ["1 2", "1 2", "1 3", "2 3", "3 2", "3 4", "5 6", "6 7", "8 8"]
 JOIN_RANKS = {
     0: {1: 1, 2: 1, 3: 1, 5: 1, 6: 1, 8: 1},
@@ -218,6 +231,17 @@ def test_net_reports(spark):
     assert tuple(tm.net_averages(deltas, legacy=True).first())[1:] == (2, 500, 1500, 5, 15)
 
 
+def test_host_with_short_interface_line_is_kept(spark):
+    # Made-up snapshots: the only host's line 3 breaks off after two counters in the second phase.
+    lines = {"b": "eth0: 100 10 0 0 0 0 0 0 200 20 0 0", "a": "eth0: 150 15"}
+    rows = [(f"statistics/Part1/dev_stats/dev_stats1{phase}.txt", 3, line) for phase, line in lines.items()]
+    net = spark.createDataFrame(rows, "snapshot_path STRING, line_no INT, line STRING")
+    deltas = tm.snapshot_net_deltas(net).select("run_id", "host_id", "rx_bytes", "tx_bytes", "rx_packets", "tx_packets")
+    assert [tuple(r) for r in deltas.collect()] == [(1, 1, 50, None, 5, None)]
+    assert tuple(tm.net_averages(deltas).first())[1:] == (1, 50, None, 5, None)
+    assert [r.phase for r in tm.net_counters(net).collect()] == ["b"]
+
+
 def test_resets_and_gaps(spark):
     disk, net = snapshot_tables(spark)
     assert spark_rows(tm.counter_resets(disk, net)) == [("disk", 1, 2)]
