@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbank.session import cut_lineage, spread
+from riverbank.session import cut_lineage, drop_checkpoint, spread
 
 
 def normalised_edges(edges: DataFrame) -> DataFrame:
@@ -79,9 +79,12 @@ def star_labels(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     unconverged labels are never returned.
     """
     # A round leaves a star forest unchanged, so the first round runs without a check.
-    current = normalised_edges(edges)
+    current, written = normalised_edges(edges), None
     for _ in range(max_rounds):
         current = cut_lineage(small_star(large_star(current)))
+        if written:
+            drop_checkpoint(written)
+        written = current
         if _is_star_forest(current):
             return current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

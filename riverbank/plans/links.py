@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from riverbank.operators import graph as gops
 from riverbank.operators import ranking
 from riverbank.session import scratch_path
-from riverbank.sources.edges import numeric_edge_flags, parse_numeric_edges, parse_text_edges
+from riverbank.sources.edges import (
+    numeric_edge_flags,
+    parse_numeric_edges,
+    parse_text_edges,
+    store_edges,
+    text_edge_flags,
+)
 from riverbank.sources.files import rank_report, read_table, write_text_report
 
 
@@ -24,38 +30,46 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_edges_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text-keyed edges, one per accepted line, repeats kept."""
-    return parse_text_edges(_lines(spark, tables_dir)).edges
+    """Text-keyed edges, one per accepted line, repeats kept; rejected lines lie in the same folder."""
+    return store_edges(text_edge_flags(_lines(spark, tables_dir)), scratch_path(spark, "link-edges-text")).edges
 
 
 def link_edges_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """64-bit-keyed edges, comments and blanks skipped, one per accepted line."""
+    """64-bit-keyed edges, comments and blanks skipped; rejected lines lie in the same folder."""
+    return store_edges(numeric_edge_flags(_lines(spark, tables_dir)), scratch_path(spark, "link-edges-numeric")).edges
+
+
+def _text_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parse_text_edges(_lines(spark, tables_dir)).edges
+
+
+def _numeric_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_numeric_edges(_lines(spark, tables_dir)).edges
 
 
 def link_distinct_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct text-keyed edges, self-loops kept."""
-    return gops.distinct_edges(link_edges_text(spark, tables_dir))
+    return gops.distinct_edges(_text_edges(spark, tables_dir))
 
 
 def link_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted distinct neighbours and out-degree of every text-keyed source."""
-    return gops.adjacency_lists(link_edges_text(spark, tables_dir))
+    return gops.adjacency_lists(_text_edges(spark, tables_dir))
 
 
 def link_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every id that is a source or target of the numeric edge list."""
-    return gops.edge_vertices(link_edges_numeric(spark, tables_dir))
+    return gops.edge_vertices(_numeric_edges(spark, tables_dir))
 
 
 def link_out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-degree of every vertex of the multigraph, 0 for sinks."""
-    return gops.out_degrees(link_edges_numeric(spark, tables_dir))
+    return gops.out_degrees(_numeric_edges(spark, tables_dir))
 
 
 def link_transition_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each multigraph edge weighted by one over its source's out-degree."""
-    return gops.transition_weights(link_edges_numeric(spark, tables_dir))
+    return gops.transition_weights(_numeric_edges(spark, tables_dir))
 
 
 def link_graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +97,7 @@ def run_join_rank_job(
     report_path: str | None = None,
 ) -> RankJobResult:
     """Parse text-keyed edges, run the join PageRank and write its text report."""
-    parsed = parse_text_edges(lines)
+    parsed = store_edges(text_edge_flags(lines), scratch_path(spark, "link-edges-text"))
     n_rejected = parsed.rejected.count()
     ranks = ranking.pagerank_join(parsed.edges, iterations=iterations, partitions=partitions, cache=cache)
     path = report_path or scratch_path(spark, "link-rank-report")
@@ -98,7 +112,7 @@ def run_pregel_rank_job(
     report_path: str | None = None,
 ) -> RankJobResult:
     """Parse numeric edges, run the message-passing PageRank and write ``id<TAB>rank`` lines."""
-    parsed = parse_numeric_edges(lines)
+    parsed = store_edges(numeric_edge_flags(lines), scratch_path(spark, "link-edges-numeric"))
     n_rejected = parsed.rejected.count()
     ranks = ranking.pagerank_pregel(parsed.edges, max_supersteps=max_supersteps)
     path = report_path or scratch_path(spark, "link-rank-report")
@@ -118,7 +132,7 @@ def link_rank_join_partitioned(spark: SparkSession, tables_dir: str) -> DataFram
 
 def link_rank_join_cached(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Join PageRank with the partitioned link table kept in memory across rounds."""
-    return run_join_rank_job(spark, _lines(spark, tables_dir), partitions=20, cache=True).ranks
+    return run_join_rank_job(spark, _lines(spark, tables_dir), cache=True).ranks
 
 
 def link_rank_pregel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +142,7 @@ def link_rank_pregel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The join PageRank job's text report, read back: one ``<id> has rank: <rank>.`` line per vertex."""
-    result = run_join_rank_job(spark, _lines(spark, tables_dir), partitions=20, cache=True)
+    result = run_join_rank_job(spark, _lines(spark, tables_dir), cache=True)
     return spark.read.text(result.report_path).withColumnRenamed("value", "line")
 
 
@@ -144,4 +158,4 @@ def link_in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     Shows how concentrated the follower graph is on its hubs: the per-target sums of both
     PageRanks are combined map-side because of them.
     """
-    return gops.in_degrees(link_edges_numeric(spark, tables_dir))
+    return gops.in_degrees(_numeric_edges(spark, tables_dir))

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,7 +61,39 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     The returned plan starts from the written data, so later rounds of an iterative job
     neither grow the plan nor recompute earlier rounds after an executor is lost.  The
-    output partitioning of ``df`` is kept, so co-partitioned joins stay shuffle-free.
+    output partitioning of ``df`` is kept; joins on it stay shuffle-free where the other
+    side has as many partitions (see :func:`fixed_partitions`).
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def drop_checkpoint(df: DataFrame) -> None:
+    """Delete what :func:`cut_lineage` wrote for ``df``, once nothing reads ``df`` any more."""
+    written = df._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+    if written.isDefined():
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(written.get())
+        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def fixed_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Every shuffle that runs inside the block makes ``partitions`` partitions, none merged.
+
+    Tables that are kept between the steps of a loop then stay partitioned alike.
+    """
+    wanted = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

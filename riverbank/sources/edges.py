@@ -88,6 +88,24 @@ def parse_numeric_edges(lines: DataFrame, line_col: str = "line") -> ParsedEdges
     )
 
 
+def store_edges(flagged: DataFrame, path: str) -> ParsedEdges:
+    """Parse once and keep the outcome in the new folder ``path``: edges and rejected lines.
+
+    ``flagged`` comes from :func:`text_edge_flags` or :func:`numeric_edge_flags`.  The text
+    is kept for rejected lines only, so what is read back later is the edges or, for the
+    rejected lines, next to nothing.
+    """
+    if "skipped" in flagged.columns:
+        flagged = flagged.where(~F.col("skipped"))
+    text = F.when(~F.col("accepted"), F.col("line")).alias("line")
+    flagged.select("src", "dst", "accepted", text).write.parquet(path)
+    stored = flagged.sparkSession.read.parquet(path)
+    return ParsedEdges(
+        stored.where("accepted").select("src", "dst"),
+        stored.where(~F.col("accepted")).select("line"),
+    )
+
+
 def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines ``(line)`` of an edge-list text file or folder."""
     return spark.read.text(path).withColumnRenamed("value", "line")
