@@ -72,9 +72,10 @@ def _word_graph(args: argparse.Namespace) -> None:
 
     spark = _session("word-graph")
     vertices = read_vertex_words(spark, args.file).persist()
-    edges = wg.shared_word_edges(vertices).persist()
-    print("edges with a larger source:", wg.larger_source_edge_count(vertices, edges).first()[0])
-    top = wg.most_popular_vertex(vertices, edges).first()
+    pairs = wg.shared_word_pairs(vertices).persist()
+    edges = wg.sized_edges(pairs)
+    print("edges with a larger source:", wg.larger_source_edge_count(pairs).first()[0])
+    top = wg.most_popular_vertex(edges).first()
     print("most popular interval:", None if top is None else tuple(top))
     word = wg.most_popular_word(vertices).first()
     print("most popular word:", None if word is None else tuple(word))
@@ -82,7 +83,7 @@ def _word_graph(args: argparse.Namespace) -> None:
     print("largest component:", cops.largest_component_size(components).first()[0])
     holders = wg.top_word_vertex_count(vertices).first()
     print("intervals holding the top word:", None if holders is None else tuple(holders))
-    _emit(wg.avg_neighbor_words(vertices, edges), args.out)
+    _emit(wg.avg_neighbor_words(edges), args.out)
 
 
 def _type_counts(args: argparse.Namespace) -> None:

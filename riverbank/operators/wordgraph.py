@@ -48,43 +48,54 @@ def shared_words(vertices: DataFrame) -> DataFrame:
     return word_postings(vertices).join(spread(word_holders(vertices).select("word")), "word", "left_semi")
 
 
-# Holders per join task for one word: a word with more holders is split into
-# ceil(holders / SALT_BUCKET) buckets so its pairs are produced by that many tasks.
+# Holders of one word that meet in one join key: a word with more holders is split into
+# ceil(holders / SALT_BUCKET) buckets, and every two buckets meet under a key of their own.
 SALT_BUCKET = 1024
 
 
-def shared_word_edges(vertices: DataFrame, bucket: int = SALT_BUCKET) -> DataFrame:
-    """All ordered pairs of distinct intervals that share a word: ``src, dst``.
-
-    Words held by a single interval are dropped before the self-join, and each pair is
-    kept once however many words it shares.  The self-join is an equi-join on
-    ``(word, salt)``: the holders of a word are spread over ``ceil(holders / bucket)``
-    salt values on the source side, and the target side is repeated once per salt value,
-    so a word held by a large share of all intervals is joined by many tasks instead of
-    one.  A word with at most ``bucket`` holders keeps a single salt value.
+def shared_word_pairs(vertices: DataFrame, bucket: int = SALT_BUCKET) -> DataFrame:
+    """Every unordered pair of intervals that share a word, once: ``one, two``.
+
+    Both are structs ``(id, n_words)``, ``one`` with the smaller id.  Words held by a single
+    interval are dropped before the self-join, an equi-join on the word and on a pair of
+    buckets of its holders; no key makes more than ``bucket`` squared pairs or so, however
+    common its word is.
     """
-    holders = word_holders(vertices).select(
-        "word", F.ceil(F.col("holders") / F.lit(bucket)).cast("int").alias("buckets")
+    holders = word_holders(vertices).select("word", F.ceil(F.col("holders") / F.lit(bucket)).cast("int").alias("buckets"))
+    interval = F.struct("id", "n_words").alias("interval")
+    postings = (
+        vertices.select(F.explode(F.array_distinct("words")).alias("word"), interval)
+        .join(spread(holders), "word")
+        .select("word", "interval", (F.col("buckets") - 1).alias("last"), F.pmod(F.xxhash64("interval.id"), "buckets").cast("int").alias("own"))
     )
-    postings = word_postings(vertices).join(spread(holders), "word")
+    # Of two different buckets the lower one is on the left, so that they meet once.
     left = postings.select(
-        "word",
-        F.pmod(F.xxhash64("id"), F.col("buckets")).cast("int").alias("salt"),
-        F.col("id").alias("src"),
+        "word", F.col("own").alias("low"), F.explode(F.sequence("own", "last")).alias("high"), F.col("interval").alias("a")
     )
     right = postings.select(
-        "word",
-        F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt"),
-        F.col("id").alias("dst"),
+        "word", F.explode(F.sequence(F.lit(0), "own")).alias("low"), F.col("own").alias("high"), F.col("interval").alias("b")
     )
     return (
-        left.join(right, ["word", "salt"])
-        .where(F.col("src") != F.col("dst"))
-        .select("src", "dst")
+        left.join(right, ["word", "low", "high"])
+        .where((F.col("low") < F.col("high")) | (F.col("a.id") < F.col("b.id")))
+        .select(F.least("a", "b").alias("one"), F.greatest("a", "b").alias("two"))
         .distinct()
     )
 
 
+def sized_edges(pairs: DataFrame) -> DataFrame:
+    """Both directions of every pair with the ends' word counts: ``src, dst, src_n_words, dst_n_words``."""
+    ends = F.array(F.struct(F.col("one").alias("s"), F.col("two").alias("d")), F.struct(F.col("two").alias("s"), F.col("one").alias("d")))
+    return pairs.select(F.inline(ends)).select(
+        F.col("s.id").alias("src"), F.col("d.id").alias("dst"), F.col("s.n_words").alias("src_n_words"), F.col("d.n_words").alias("dst_n_words")
+    )
+
+
+def shared_word_edges(vertices: DataFrame, bucket: int = SALT_BUCKET) -> DataFrame:
+    """All ordered pairs of distinct intervals that share a word: ``src, dst``."""
+    return sized_edges(shared_word_pairs(vertices, bucket)).select("src", "dst")
+
+
 def linked_ids(vertices: DataFrame) -> DataFrame:
     """Ids of the intervals with at least one link: ``id``."""
     return shared_words(vertices).select("id").distinct()
@@ -102,20 +113,18 @@ def triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return edges.join(src, "src").join(dst, "dst").select("src", "dst", "src_words", "dst_words")
 
 
-def aggregate_neighbors(vertices: DataFrame, edges: DataFrame, *aggs) -> DataFrame:
-    """Caller-supplied aggregates over the incoming edges of each vertex: ``id, ...``.
+def aggregate_neighbors(edges: DataFrame, *aggs) -> DataFrame:
+    """Caller-supplied aggregates over the incoming :func:`sized_edges` of each vertex: ``id, ...``.
 
-    The aggregates may use ``src_n_words`` (the neighbour's word count); vertices with no
-    incoming edge have no row.  Only the word count, never the word array, is joined.
+    The aggregates may use ``src_n_words`` (the neighbour's word count) and ``dst_n_words``
+    (the vertex's own); vertices with no incoming edge have no row.
     """
-    sizes = vertices.select(F.col("id").alias("src"), F.col("n_words").alias("src_n_words"))
-    return edges.join(sizes, "src").groupBy(F.col("dst").alias("id")).agg(*aggs)
+    return edges.groupBy(F.col("dst").alias("id")).agg(*aggs)
 
 
-def neighbor_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def neighbor_counts(edges: DataFrame) -> DataFrame:
     """Neighbours and own word count of every linked interval: ``id, n_neighbors, n_words``."""
-    counts = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n_neighbors"))
-    return counts.join(vertices.select("id", "n_words"), "id").select("id", "n_neighbors", "n_words")
+    return aggregate_neighbors(edges, F.count(F.lit(1)).alias("n_neighbors"), F.max("dst_n_words").alias("n_words"))
 
 
 def neighbor_lists(edges: DataFrame) -> DataFrame:
@@ -129,30 +138,22 @@ def neighbor_lists(edges: DataFrame) -> DataFrame:
     return lists.select("id", "neighbors", F.size("neighbors").cast("long").alias("n_neighbors"))
 
 
-def avg_neighbor_words(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def avg_neighbor_words(edges: DataFrame) -> DataFrame:
     """Mean word count of each linked interval's neighbours: ``id, avg_words``."""
-    return aggregate_neighbors(vertices, edges, F.avg("src_n_words").cast("double").alias("avg_words"))
+    return aggregate_neighbors(edges, F.avg("src_n_words").cast("double").alias("avg_words"))
 
 
-def larger_source_edge_count(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """One row: ``n_edges`` whose source has strictly more words than its target."""
-    sizes = vertices.select("id", "n_words")
-    src = sizes.select(F.col("id").alias("src"), F.col("n_words").alias("src_n"))
-    dst = sizes.select(F.col("id").alias("dst"), F.col("n_words").alias("dst_n"))
-    return (
-        edges.join(src, "src")
-        .join(dst, "dst")
-        .agg(F.count_if(F.col("src_n") > F.col("dst_n")).cast("bigint").alias("n_edges"))
-    )
+def larger_source_edge_count(pairs: DataFrame) -> DataFrame:
+    """One row: ``n_edges`` whose source has strictly more words than its target.
 
+    Of the two directions of a pair, one counts if the sizes differ.
+    """
+    return pairs.agg(F.count_if(F.col("one.n_words") != F.col("two.n_words")).cast("bigint").alias("n_edges"))
 
-def most_popular_vertex(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+
+def most_popular_vertex(edges: DataFrame) -> DataFrame:
     """The interval with most neighbours, ties to more words, then the smallest id."""
-    return (
-        neighbor_counts(vertices, edges)
-        .orderBy(F.desc("n_neighbors"), F.desc("n_words"), F.asc("id"))
-        .limit(1)
-    )
+    return neighbor_counts(edges).orderBy(F.desc("n_neighbors"), F.desc("n_words"), F.asc("id")).limit(1)
 
 
 def word_counts(vertices: DataFrame) -> DataFrame:
@@ -224,7 +225,7 @@ def word_graph_components(vertices: DataFrame, max_rounds: int = 60) -> DataFram
 
 def word_graph_profile(vertices: DataFrame, components: DataFrame) -> DataFrame:
     """One-row summary of the graph and its components."""
-    edges = shared_word_edges(vertices)
+    pairs = shared_word_pairs(vertices)
     comp = (
         components.groupBy("component")
         .agg(F.count(F.lit(1)).alias("size"))
@@ -234,7 +235,7 @@ def word_graph_profile(vertices: DataFrame, components: DataFrame) -> DataFrame:
     profile = one_row(
         [
             vertices.agg(F.count(F.lit(1)).alias("n_vertices")),
-            edges.agg(F.count(F.lit(1)).alias("n_edges")),
+            pairs.agg((2 * F.count(F.lit(1))).alias("n_edges")),
             comp,
             linked_ids(vertices).agg(F.count(F.lit(1)).alias("n_linked")),
             top,

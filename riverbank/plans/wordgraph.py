@@ -15,6 +15,10 @@ def vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_vertex_words(read_table(spark, tables_dir, "interval_words"))
 
 
+def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wg.sized_edges(wg.shared_word_pairs(vertices(spark, tables_dir)))
+
+
 def word_graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word file read as vertices."""
     return vertices(spark, tables_dir)
@@ -27,20 +31,17 @@ def word_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_graph_larger_source_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges whose source has more words than its target."""
-    v = vertices(spark, tables_dir)
-    return wg.larger_source_edge_count(v, wg.shared_word_edges(v))
+    return wg.larger_source_edge_count(wg.shared_word_pairs(vertices(spark, tables_dir)))
 
 
 def word_graph_most_popular_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The interval with the most neighbours, ties to more words, then the smaller id."""
-    v = vertices(spark, tables_dir)
-    return wg.most_popular_vertex(v, wg.shared_word_edges(v))
+    return wg.most_popular_vertex(_edges(spark, tables_dir))
 
 
 def word_graph_avg_neighbor_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean word count of each linked interval's neighbours."""
-    v = vertices(spark, tables_dir)
-    return wg.avg_neighbor_words(v, wg.shared_word_edges(v))
+    return wg.avg_neighbor_words(_edges(spark, tables_dir))
 
 
 def word_graph_most_popular_word(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,8 +82,7 @@ def word_graph_linked_intervals(spark: SparkSession, tables_dir: str) -> DataFra
 
 def word_graph_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neighbour and word counts of every linked interval."""
-    v = vertices(spark, tables_dir)
-    return wg.neighbor_counts(v, wg.shared_word_edges(v))
+    return wg.neighbor_counts(_edges(spark, tables_dir))
 
 
 def word_graph_neighbor_lists(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,17 +146,18 @@ def vertices(spark, lines):
 
 def test_word_graph_questions(spark):
     v = vertices(spark, WORD_LINES)
-    edges = wg.shared_word_edges(v)
+    found = wg.shared_word_pairs(v)
+    edges = wg.sized_edges(found)
     pairs = {(r.src, r.dst) for r in edges.collect()}
     undirected = {(0, 1), (0, 3), (1, 2), (1, 3), (4, 5)}
     assert pairs == undirected | {(b, a) for a, b in undirected}
-    assert wg.larger_source_edge_count(v, edges).first().n_edges == 4
-    counts = {r.id: r.n_neighbors for r in wg.neighbor_counts(v, edges).collect()}
+    assert wg.larger_source_edge_count(found).first().n_edges == 4
+    counts = {r.id: r.n_neighbors for r in wg.neighbor_counts(edges).collect()}
     assert counts == {0: 2, 1: 3, 2: 1, 3: 2, 4: 1, 5: 1}
-    avg = {r.id: r.avg_words for r in wg.avg_neighbor_words(v, edges).collect()}
+    avg = {r.id: r.avg_words for r in wg.avg_neighbor_words(edges).collect()}
     for k, x in {0: 1.5, 1: 8 / 3, 2: 2.0, 3: 2.5, 4: 2.0, 5: 2.0}.items():
         assert avg[k] == pytest.approx(x)
-    assert wg.most_popular_vertex(v, edges).first().id == 1
+    assert wg.most_popular_vertex(edges).first().id == 1
     assert tuple(wg.most_popular_word(v).first()) == ("a", 3)
     assert tuple(wg.top_word_vertex_count(v).first()) == ("a", 3)
     flags = {r.id: r.has_word for r in wg.has_top_word(v).collect()}
@@ -169,7 +170,7 @@ def test_word_graph_questions(spark):
 
 def test_word_graph_ties_go_to_the_smallest_id(spark):
     v = vertices(spark, ["a", "a,b", "a,c"])
-    assert wg.most_popular_vertex(v, wg.shared_word_edges(v)).first().id == 1
+    assert wg.most_popular_vertex(wg.sized_edges(wg.shared_word_pairs(v))).first().id == 1
 
 
 def test_word_splitting(spark):
@@ -181,7 +182,7 @@ def test_no_edges_means_no_top_rows(spark):
     v = vertices(spark, ["a", "b"])
     assert wg.most_popular_word(v).count() == 0
     assert wg.top_word_vertex_count(v).count() == 0
-    assert wg.larger_source_edge_count(v, wg.shared_word_edges(v)).first().n_edges == 0
+    assert wg.larger_source_edge_count(wg.shared_word_pairs(v)).first().n_edges == 0
 
 
 DISK = {
