@@ -1,9 +1,10 @@
 """Secret scans with corpus-wide ownership frequency, in built-in Spark functions only.
 
 Patterns find credentials of known form.  Beyond them, any long random-looking token may be
-a credential or a widely copied example.  Hashes of all such tokens are counted over
-distinct repositories and owners: a token that only one owner has, in few places, looks
-live and is reported as well; one that many owners share is an example and is not.
+a credential or a widely copied example.  Hashes of all such values, found by pattern or
+not, are counted over distinct repositories and owners: a value that only one owner has, in
+few places, looks live; one that many owners share is an example.  Every span found by
+pattern is reported with that verdict, other tokens only if they look live.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbank.session import cut_lineage
 from riverbank.sources.files import read_table
 
 ASSIGN = (
@@ -19,6 +21,7 @@ ASSIGN = (
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"  # greedy runs of 24 and more are the same as all runs less the short ones
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+FOUND = "array<struct<start:int,rank:int,end:int,kind:string,value:string,owners:long,repositories:long,live:boolean>>"
 
 
 def _spans(text: Column, kind: str, pattern: str, good) -> Column:
@@ -64,13 +67,15 @@ def find_secrets(
     owner_col: str = "source",
     most_repositories: int = 3,
 ) -> DataFrame:
-    """Secrets of every document as arrays of ``(start, rank, end, kind, value)`` structs.
-
-    Returns ``doc_id, base, owned`` for every row; places are in code points, ends exclusive.
-    ``base`` holds assignments to a secret's usual names (value of 6 or more characters),
-    access keys (20 or more) and hexadecimal strings (24 or more).  ``owned`` holds further
-    random-looking tokens that a single owner has, in at most ``most_repositories``
-    repositories, outside the base spans.  A null text counts as empty; a null owner or
+    """Secrets of every document as arrays of structs.
+
+    Returns ``doc_id, base, owned`` for every row.  A struct holds ``start, rank, end, kind,
+    value``, with places in code points and ends exclusive, then in how many ``owners`` and
+    ``repositories`` its secret occurs and whether it looks ``live``: a single owner has it,
+    in at most ``most_repositories`` repositories.  ``base`` holds assignments to a secret's
+    usual names (value of 6 or more characters), access keys (20 or more) and hexadecimal
+    strings (24 or more), live or not.  ``owned`` holds further random-looking tokens that
+    look live, outside the base spans.  A null text counts as empty; a null owner or
     repository counts as one of its own.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
@@ -85,39 +90,51 @@ def find_secrets(
         _spans(text, "hex", HEX, long),
     )
     scanned = docs.select(
+        F.monotonically_increasing_id().alias("row"),
         docs[id_col].alias("doc_id"),
         F.coalesce(docs[repository_col].cast("string"), F.lit("")).alias("repository"),
         F.coalesce(docs[owner_col].cast("string"), F.lit("")).alias("owner"),
-        _in_order(base).alias("base"),
+        base.alias("base"),
         _spans(text, "owned", TOKEN, random_looking).alias("tokens"),
     )
     outside = lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-    tokens = scanned.select("doc_id", "repository", "owner", F.explode(F.filter("tokens", outside)).alias("span")).select(
-        "*", F.sha2(F.col("span")["value"], 256).alias("hash")
+    every = _in_order(F.concat("base", F.filter("tokens", outside)))
+    # Written down, so that texts are searched once and rows stay as numbered.
+    scanned = cut_lineage(scanned.select("row", "doc_id", "repository", "owner", every.alias("spans")))
+    span = F.col("span")
+    # An assigned value is the same secret as the bare one, whatever name it is assigned to.
+    secret = F.when(span["kind"] == "assign", F.regexp_extract(span["value"], ASSIGN, 1)).otherwise(span["value"])
+    spans = scanned.select("row", "repository", "owner", F.explode("spans").alias("span")).withColumn("hash", F.sha2(secret, 256))
+    use = spans.groupBy("hash").agg(
+        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")
     )
-    # Distinct places first, so that a token copied everywhere is combined before it is counted.
-    places = tokens.select("hash", "owner", "repository").distinct()
-    owners = places.groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-    use = owners.groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
-    live = use.where((F.col("owners") == 1) & (F.col("repositories") <= most_repositories))
-    # A live token lies in few repositories, so no group of spans here is large.
-    owned = tokens.join(live.repartition("repositories", "hash"), "hash", "left_semi").groupBy("doc_id").agg(
-        F.collect_set("span").alias("owned")
+    live = (F.col("owners") == 1) & (F.col("repositories") <= most_repositories)
+    found = spans.join(use.repartition("repositories", "hash"), "hash").groupBy("row").agg(
+        F.array_sort(F.collect_list(F.struct("span.*", "owners", "repositories", live.alias("live")))).cast(FOUND).alias("found")
     )
-    none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
-    return scanned.select("doc_id", "base").join(owned, "doc_id", "left").select(
-        "doc_id", "base", _in_order(F.coalesce("owned", none)).alias("owned")
+    rows = scanned.select("row", "doc_id").join(found, "row", "left")
+    return rows.withColumn("found", F.coalesce("found", F.array().cast(FOUND))).select(
+        "doc_id",
+        F.filter("found", lambda s: s["kind"] != "owned").alias("base"),
+        F.filter("found", lambda s: (s["kind"] == "owned") & s["live"]).alias("owned"),
     )
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets of every document: counts by kind, a digest of the pattern spans, and all spans."""
+    """Secrets of every document: counts by kind, a digest of the pattern spans, and all spans.
+
+    ``owners``, ``repositories`` and ``verdicts`` list, in the order of ``spans``, who else has each.
+    """
     found = find_secrets(read_table(spark, tables_dir, "documents"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     every = F.array_sort(F.concat("base", "owned"))
+    of_each = lambda value: F.array_join(F.transform(every, value), ",")
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
         _listed(every).alias("spans"),
         F.size("owned").cast("long").alias("n_owned"),
+        of_each(lambda s: s["owners"].cast("string")).alias("owners"),
+        of_each(lambda s: s["repositories"].cast("string")).alias("repositories"),
+        of_each(lambda s: F.when(s["live"], "live").otherwise("example")).alias("verdicts"),
     )
