@@ -2,9 +2,10 @@
 
 Patterns find credentials of known form.  Beyond them, any long random-looking token may be
 a credential or a widely copied example.  Hashes of all such values, found by pattern or
-not, are counted over distinct repositories and owners: a value that only one owner has, in
-few places, looks live; one that many owners share is an example.  Every span found by
-pattern is reported with that verdict, other tokens only if they look live.
+not, are counted over distinct repositories and owners: a value that only one owner has
+looks live, however often it is copied there; one that several owners share is an example.
+Every span found by pattern is reported with that verdict, other tokens only if they look
+live.
 """
 
 from __future__ import annotations
@@ -63,20 +64,20 @@ def find_secrets(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    repository_col: str = "doc_id",
+    repository_col: str | None = None,
     owner_col: str = "source",
-    most_repositories: int = 3,
 ) -> DataFrame:
     """Secrets of every document as arrays of structs.
 
     Returns ``doc_id, base, owned`` for every row.  A struct holds ``start, rank, end, kind,
     value``, with places in code points and ends exclusive, then in how many ``owners`` and
-    ``repositories`` its secret occurs and whether it looks ``live``: a single owner has it,
-    in at most ``most_repositories`` repositories.  ``base`` holds assignments to a secret's
-    usual names (value of 6 or more characters), access keys (20 or more) and hexadecimal
-    strings (24 or more), live or not.  ``owned`` holds further random-looking tokens that
-    look live, outside the base spans.  A null text counts as empty; a null owner or
-    repository counts as one of its own.
+    ``repositories`` its secret occurs and whether it looks ``live``, as a single owner has
+    it.  ``base`` holds assignments to a secret's usual names (value of 6 or more
+    characters), access keys (20 or more) and hexadecimal strings (24 or more), live or not.
+    ``owned`` holds further random-looking tokens that look live, outside the base spans.
+    Without a ``repository_col`` every different text is a repository, so copies of a page
+    count once.  A null text counts as empty; a null owner or repository counts as one of
+    its own.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
     value_size = lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 1)) >= 6
@@ -89,10 +90,11 @@ def find_secrets(
         _spans(text, "access", ACCESS, long),
         _spans(text, "hex", HEX, long),
     )
+    repository = docs[repository_col].cast("string") if repository_col else F.sha2(text, 256)
     scanned = docs.select(
         F.monotonically_increasing_id().alias("row"),
         docs[id_col].alias("doc_id"),
-        F.coalesce(docs[repository_col].cast("string"), F.lit("")).alias("repository"),
+        F.coalesce(repository, F.lit("")).alias("repository"),
         F.coalesce(docs[owner_col].cast("string"), F.lit("")).alias("owner"),
         base.alias("base"),
         _spans(text, "owned", TOKEN, random_looking).alias("tokens"),
@@ -108,9 +110,9 @@ def find_secrets(
     use = spans.groupBy("hash").agg(
         F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")
     )
-    live = (F.col("owners") == 1) & (F.col("repositories") <= most_repositories)
+    judged = F.struct("span.*", "owners", "repositories", (F.col("owners") == 1).alias("live"))
     found = spans.join(use.repartition("repositories", "hash"), "hash").groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("span.*", "owners", "repositories", live.alias("live")))).cast(FOUND).alias("found")
+        F.array_sort(F.collect_list(judged)).cast(FOUND).alias("found")
     )
     rows = scanned.select("row", "doc_id").join(found, "row", "left")
     return rows.withColumn("found", F.coalesce("found", F.array().cast(FOUND))).select(
