@@ -3,8 +3,10 @@
 With the hash of every prefix at hand, the hash of any span takes constant time, so two
 spans are compared without reading them and the longest common extension of two places is
 found by binary search.  A fingerprint keeps a ladder of such hashes, of prefixes and of
-suffixes at regular lengths, and two ladders are searched the same way: their likeness is
-the share of the longer text that lies outside the stretch where the two differ.
+suffixes at regular lengths, and two ladders are searched the same way, which gives the
+common start and end.  It also keeps a sample of the hashes of all short spans, chosen by
+their content, so that two texts choose alike: the part of it that both have tells how much
+they share at any place.  The likeness of two texts is the larger of both shares.
 """
 
 from __future__ import annotations
@@ -21,18 +23,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riverbank.llm.text import id_and_text
+from riverbank.llm.text import id_and_text, mix
 from riverbank.sources.files import read_table
 
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 69_069_069)
 RUNGS = 32  # at most, of each ladder
+SPAN = 16  # code points of a sampled span
+SAMPLE = 128  # spans kept at most
 
 
-@lru_cache(1)
+@lru_cache(8)  # texts of different lengths take turns
 def _powers(size: int) -> np.ndarray:
-    out = np.ones((len(BASES), size), np.uint64)
-    for row, base in zip(out, BASES):
+    """Powers of the bases, and in the last row of the first base's inverse."""
+    bases = (*BASES, pow(BASES[0], -1, PRIME))
+    out = np.ones((len(bases), size), np.uint64)
+    for row, base in zip(out, bases):
         done = 1
         while done < size:  # doubling: the next stretch is the last one times a power
             step = min(done, size - done)
@@ -47,10 +53,11 @@ class PrefixHashes:
     def __init__(self, text: str):
         codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64) + np.uint64(1)
         self.size = len(codes)
-        powers = _powers(1 << max(12, self.size.bit_length()))
+        *powers, self.inverse = _powers(1 << max(12, self.size.bit_length()))[:, : self.size]
         self.sums = np.zeros((len(BASES), self.size + 1), np.uint64)
         # Terms are below 2^31, so sums over 2^32 code points fit; they are reduced when read.
-        np.cumsum(codes * powers[:, : self.size] % np.uint64(PRIME), axis=1, out=self.sums[:, 1:])
+        for row, power in zip(self.sums, powers):
+            np.cumsum(codes * power % np.uint64(PRIME), out=row[1:])
 
     def span(self, start: int, end: int) -> int:
         """Hash of the code points from ``start`` to ``end``; equal spans have equal hashes."""
@@ -60,6 +67,11 @@ class PrefixHashes:
             value = value << 31 | raw * pow(base, -start, PRIME) % PRIME
         return value
 
+    def spans(self, length: int) -> np.ndarray:
+        """Hashes, under the first base, of all spans of ``length`` code points in order."""
+        raw = (self.sums[0, length:] - self.sums[0, : self.size + 1 - length]) % np.uint64(PRIME)
+        return raw * self.inverse[: len(raw)] % np.uint64(PRIME)
+
     def common_extension(self, start: int, other: PrefixHashes, other_start: int) -> int:
         """Length of the longest common run that begins at ``start`` here and ``other_start`` there."""
         low, high = 0, min(self.size - start, other.size - other_start)
@@ -73,17 +85,41 @@ class PrefixHashes:
 
 
 def fingerprint(text: str) -> str:
-    """``size.hash.prefixes.suffixes`` in hexadecimal; equal texts have equal fingerprints.
+    """``size.hash.prefixes.suffixes.sample`` in hexadecimal; equal texts have equal fingerprints.
 
     The ladders hold the hashes of the first and last ``step``, ``2 * step``, ... code
-    points, where ``step`` is the smallest power of two that needs at most 32 rungs.
+    points, where ``step`` is the smallest power of two that needs at most 32 rungs.  The
+    sample holds the smallest of the scattered hashes of all spans of 16 code points, at most
+    128 of them.
     """
     hashes, n = PrefixHashes(text), len(text)
     step = _step(n)
     rungs = range(step, n + 1, step)
     prefixes = "".join(f"{hashes.span(0, k) & 0xFFFFFFFF:08x}" for k in rungs)
     suffixes = "".join(f"{hashes.span(n - k, n) & 0xFFFFFFFF:08x}" for k in rungs)
-    return f"{n:x}.{hashes.span(0, n):016x}.{prefixes}.{suffixes}"
+    return f"{n:x}.{hashes.span(0, n):016x}.{prefixes}.{suffixes}.{_sample(hashes)}"
+
+
+def _sample(hashes: PrefixHashes) -> str:
+    if not hashes.size:
+        return ""
+    found = np.sort(hashes.spans(min(SPAN, hashes.size)))
+    # Each occurrence of a span counts as a different one, so repeated stretches weigh by their length.
+    place = np.arange(len(found), dtype=np.uint64)
+    place[1:] -= np.maximum.accumulate(np.where(found[1:] != found[:-1], place[1:], np.uint64(0)))
+    ranks = mix(found | place << np.uint64(31))
+    if len(ranks) > SAMPLE:
+        ranks = np.partition(ranks, SAMPLE)[:SAMPLE]
+    return (np.sort(ranks) >> np.uint64(32)).astype(">u4").tobytes().hex()
+
+
+def _sampled_share(n: int, one: str, m: int, two: str) -> float:
+    """Estimated share of the longer text's spans that the other has too, for different texts."""
+    a, b = ({s[i : i + 8] for i in range(0, len(s), 8)} for s in (one, two))
+    least = sorted(a | b)[:SAMPLE]  # an even sample of the spans of both texts
+    both = sum(h in a and h in b for h in least) / len(least)
+    n, m = max(1, n - SPAN + 1), max(1, m - SPAN + 1)
+    return min(both / (1 + both) * (n + m), n, m, max(n, m) - 1) / max(n, m)
 
 
 def _step(n: int) -> int:
@@ -91,13 +127,14 @@ def _step(n: int) -> int:
 
 
 def likeness(a: str, b: str) -> float:
-    """From 0 to 1: the share of the longer text outside the stretch where the texts differ.
+    """From 0 to 1: the share of the longer text that the other one has too, at any place.
 
-    Read from the fingerprints alone, so it may fall short by a few hundredths.
+    Read from the fingerprints alone, so it may be off by some hundredths.  A change in the
+    middle of shared text costs the spans of 16 code points that it touches.
     """
     if a == b:
         return 1.0
-    (n, _, *ladders), (m, _, *others) = a.split("."), b.split(".")
+    (n, _, *ladders, one_sample), (m, _, *others, two_sample) = a.split("."), b.split(".")
     n, m = int(n, 16), int(m, 16)
     steps = _step(n), _step(m)
     step = max(steps)
@@ -112,7 +149,7 @@ def likeness(a: str, b: str) -> float:
             else:
                 high = middle - 1
         shared += low * step
-    return min(shared, n, m) / max(n, m)
+    return max(min(shared, n, m) / max(n, m), _sampled_share(n, one_sample, m, two_sample))
 
 
 def with_next(docs: DataFrame, parts: int) -> DataFrame:
