@@ -77,6 +77,28 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
+def deal_tiles(clusters: DataFrame, block: int) -> DataFrame:
+    """Deal clusters (``id, component``) into tiles to multiply, and the tiles into groups.
+
+    Returns ``doc_id, component, one, two, bucket``, one row for each tile a document is in.
+    Every two blocks of a cluster meet in one tile, which is a group of its own; a cluster
+    of a single block is one tile and shares its group with other such clusters.  So no
+    group holds more than a few blocks, however large a cluster is.
+    """
+    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    tiles = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+        lambda other: F.struct(F.least(own, other).alias("one"), F.greatest(own, other).alias("two")),
+    )
+    members = clusters.join(sizes.repartition("blocks", "component"), "component").select(
+        F.col("id").alias("doc_id"), "component", "blocks", F.explode(tiles).alias("tile")
+    )
+    shared = F.pmod(F.xxhash64("component"), F.lit(max(1, clusters.count() // max(1, block // 2))))
+    bucket = F.when(F.col("blocks") > 1, F.xxhash64("component", "tile")).otherwise(shared)
+    return members.select("doc_id", "component", "tile.one", "tile.two", bucket.alias("bucket"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT, block: int = BLOCK
 ) -> DataFrame:
@@ -110,21 +132,7 @@ def near_duplicates(
     edges = cut_lineage(edges.distinct())
     ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
     clusters = cut_lineage(connected_components(ends, edges))
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
-
-    # Every two blocks of a cluster meet in one tile; small clusters are one tile each.
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    tiles = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-        lambda other: F.struct(F.least(own, other).alias("one"), F.greatest(own, other).alias("two")),
-    )
-    members = clusters.join(sizes.repartition("blocks", "component"), "component").select(
-        F.col("id").alias("doc_id"), "component", F.explode(tiles).alias("tile")
-    )
-
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    parts = max(1, clusters.count() // (block // 2))
-    bucket = F.pmod(F.xxhash64("component", "tile"), F.lit(parts))
 
     def multiply(frame: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -136,8 +144,8 @@ def near_duplicates(
         return pd.concat(out)
 
     links = (
-        texts.join(members, "doc_id")
-        .select("doc_id", "text", "component", "tile.one", "tile.two", bucket.alias("bucket"))
+        texts.join(deal_tiles(clusters, block), "doc_id")
+        .select("doc_id", "text", "component", "one", "two", "bucket")
         .groupBy("bucket").applyInPandas(multiply, f"src {id_type}, dst {id_type}")
     )
     groups = connected_components(alike.select(F.col("row").alias("id")), cut_lineage(links))

@@ -8,7 +8,7 @@ import re
 from collections import Counter
 
 from riverbank.llm.exact_copies import chunks, exact_duplicates
-from riverbank.llm.near_copies import near_duplicates
+from riverbank.llm.near_copies import deal_tiles, near_duplicates
 from riverbank.llm.passages import remove_repeated
 from riverbank.llm.text import without_ids
 
@@ -67,6 +67,16 @@ def test_near_duplicates(docs, rows, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_a_large_cluster_makes_no_large_group(spark):
+    clusters = spark.range(1600).selectExpr("id", "if(id < 1500, 0, id - id % 4) as component")
+    tiles = deal_tiles(clusters, 32).toPandas()
+    assert tiles.groupby("bucket").size().max() <= 4 * 32
+    of_large = tiles[tiles.component == 0]
+    met = {tile: set(ids) for tile, ids in of_large.groupby(["one", "two"]).doc_id}
+    tiles_of = {i: {t for t, ids in met.items() if i in ids} for i in range(0, 1500, 50)}
+    assert all(tiles_of[i] & tiles_of[j] for i in tiles_of for j in tiles_of)  # every two meet somewhere
+
+
 def expected_rest(rows, window=35):
     texts = {i: WORD.findall(t or "") for i, t, *_ in rows}
     seen = Counter(tuple(w[k : k + window]) for w in texts.values() for k in range(len(w) - window + 1))
