@@ -102,3 +102,14 @@ def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id", mos
     if dropped.limit(most + 1).count() <= most:
         dropped = F.broadcast(dropped)
     return docs.join(dropped, docs[id_col] == dropped["_dropped_id"], "left_anti")
+
+
+def with_ids(docs: DataFrame, wanted: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``wanted``, joined with its columns.
+
+    Up to ``most`` rows are broadcast, so that only the wanted texts move later on; more take
+    a shuffled join.
+    """
+    if wanted.limit(most + 1).count() <= most:
+        wanted = F.broadcast(wanted)
+    return docs.join(wanted, "doc_id")

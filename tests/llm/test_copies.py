@@ -45,11 +45,11 @@ def test_chunks_join_to_the_text_and_follow_the_content():
     assert len(set(cut) & set(chunks(b"some more in front" + data))) >= len(cut) - 2
 
 
-def expected_groups(rows, percent=80):
+def expected_groups(rows, percent=80, run=5):
     sets = {}
     for i, t, *_ in rows:
         w = WORD.findall(ascii_lower(t or ""))
-        sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+        sets[i] = {tuple(w[k : k + run]) for k in range(max(1, len(w) - run + 1))} if w else set()
     label = {i: i for i in sets}
     for _ in sets:
         for i, a in sets.items():
