@@ -10,9 +10,12 @@ of one vocabulary best matches a token of the other.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections import Counter
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import accumulate, chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,84 +29,75 @@ COMMON_PAIRS = 500_000  # id pairs whose counts are sent to every task, at most
 _ID = 1 << 32
 
 
-def cut_groups(ids_a: list[int], bytes_a: list[bytes], ids_b: list[int], bytes_b: list[bytes]) -> list[tuple]:
-    """Groups ``(ids of a, ids of b, links)`` of two token lists that spell the same bytes.
+def ends_to_index(sizes: Iterable[int]) -> dict[int, int]:
+    """For each byte at which a token ends, how many tokens end up to there."""
+    return dict(zip(accumulate(sizes), count(1)))
 
-    A link is a pair of ids whose tokens overlap in at least one byte.
+
+def cut_groups(ids_a: list[int], sizes_a: list[int], ids_b: list[int], sizes_b: list[int]) -> tuple[list[str], list[int]]:
+    """Groups and links of two token lists, given by ids and sizes in bytes, that spell the same bytes.
+
+    A group is shown as its ids of both lists, ``a1,a2|b1``.  A link is a pair of ids whose
+    tokens overlap in at least one byte, as one number.
     """
-    ends = []
-    for tokens in (bytes_a, bytes_b):
-        at, index = 0, {}
-        for i, token in enumerate(tokens):
-            at += len(token)
-            index[at] = i + 1
-        ends.append(index)
-    groups, a, b = [], 0, 0
-    for end in sorted(ends[0].keys() & ends[1].keys()):
-        next_a, next_b = ends[0][end], ends[1][end]
-        links, i, j = [], a, b
-        left_a, left_b = len(bytes_a[i]), len(bytes_b[j])
-        while True:
-            links.append((ids_a[i], ids_b[j]))
-            step = min(left_a, left_b)
-            left_a, left_b = left_a - step, left_b - step
-            if not left_a:
-                i += 1
-            if not left_b:
-                j += 1
-            if i == next_a and j == next_b:
-                break
-            left_a = left_a or len(bytes_a[i])
-            left_b = left_b or len(bytes_b[j])
-        groups.append((ids_a[a:next_a], ids_b[b:next_b], links))
+    index_a, index_b = ends_to_index(sizes_a), ends_to_index(sizes_b)
+    shared = sorted(index_a.keys() & index_b.keys())
+    groups, links, a, b = [], [], 0, 0
+    for next_a, next_b in zip(map(index_a.__getitem__, shared), map(index_b.__getitem__, shared)):
+        if next_a - a == next_b - b == 1:
+            groups.append(f"{ids_a[a]}|{ids_b[b]}")
+            links.append(ids_a[a] * _ID + ids_b[b])
+        else:
+            groups.append(",".join(map(str, ids_a[a:next_a])) + "|" + ",".join(map(str, ids_b[b:next_b])))
+            i, j, left_a, left_b = a, b, sizes_a[a], sizes_b[b]
+            while i < next_a and j < next_b:
+                links.append(ids_a[i] * _ID + ids_b[j])
+                ahead = left_a - left_b
+                if ahead <= 0:
+                    i += 1
+                    left_a = sizes_a[i] if i < next_a else 0
+                else:
+                    left_a = ahead
+                if ahead >= 0:
+                    j += 1
+                    left_b = sizes_b[j] if j < next_b else 0
+                else:
+                    left_b = -ahead
         a, b = next_a, next_b
-    return groups
+    return groups, links
 
 
 class Aligner:
-    """Aligns texts word by word, remembering the words it has seen.
+    """Encodes texts by a byte-level vocabulary and a piece model, and aligns the tokens.
 
     Neither vocabulary has a token that goes on after a non-blank into a space, so a text may
-    be cut before each space that follows a non-blank.
+    be cut before each space that follows a non-blank, and every word is aligned only once.
     """
 
-    MOST, LONGEST = 300_000, 64  # words remembered, and characters of the longest one
+    MOST, LONGEST = 400_000, 64  # words remembered, and characters of the longest one
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_str(byte_vocabulary)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=piece_model)
         # The byte vocabulary's printable stand-ins for bytes.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [x for x in range(256) if x not in shown]
         byte = {chr(x): x for x in shown} | {chr(256 + i): x for i, x in enumerate(hidden)}
-        self.bytes_a = {i: bytes(byte[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items() if set(t) <= byte.keys()}
-        self.bytes_b = [
-            bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
+        described = json.loads(byte_vocabulary)
+        special = {t["content"] for t in described["added_tokens"]}
+        # Ids follow the order of the merges, so they serve as their ranks.
+        ranks = {bytes(byte[c] for c in t): i for t, i in described["model"]["vocab"].items() if t not in special}
+        self.a = Encoding("bytes", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=piece_model)
+        self.bytes_a = {i: token for token, i in ranks.items()}
+        self.bytes_b = {
+            i: bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
             for i in range(self.b.get_piece_size())
-        ]
-        self.seen: dict[str, tuple | None] = {}
+        }
 
-    def word(self, word: str) -> tuple | None:
-        """``(tokens of a, tokens of b, groups, groups as text, links)`` of a space and ``word``; None if bytes get lost."""
-        if word in self.seen:
-            return self.seen[word]
-        text = " " + word
-        ids_a, ids_b = self.a.encode(text, add_special_tokens=False).ids, self.b.encode(word)
-        bytes_a, bytes_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        found = None
-        if b"".join(bytes_a) == b"".join(bytes_b) == text.encode():
-            groups = cut_groups(ids_a, bytes_a, ids_b, bytes_b)
-            shown = ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b, _ in groups)
-            found = (len(ids_a), len(ids_b), len(groups), shown, [x * _ID + y for *_, links in groups for x, y in links])
-        if len(word) <= self.LONGEST:
-            if len(self.seen) >= self.MOST:
-                self.seen.clear()
-            self.seen[word] = found
-        return found
+        self.seen: dict[str, tuple | None] = {}
 
     def words(self, text: str) -> list[str]:
         """The words that, each after a space, make up a space and ``text``.
@@ -121,14 +115,33 @@ class Aligner:
             out[-1] += " "
         return out
 
+    def align_word(self, word: str, ids_b: list[int]) -> tuple | None:
+        """Numbers of tokens and groups, the groups and the links of a space and ``word``; None if bytes get lost."""
+        spaced = " " + word
+        ids_a = self.a.encode_ordinary(spaced)
+        bytes_a, bytes_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
+        if not b"".join(bytes_a) == b"".join(bytes_b) == spaced.encode():
+            return None
+        groups, links = cut_groups(ids_a, [*map(len, bytes_a)], ids_b, [*map(len, bytes_b)])
+        return len(ids_a), len(ids_b), len(groups), ";".join(groups), tuple(links)
+
     def align(self, text: str) -> dict:
         """Counts, groups and links of one text; all zero and empty if it has no tokens."""
-        found = [self.word(w) for w in self.words(text)] if text else []
+        words = self.words(text) if text else []
+        if len(self.seen) > self.MOST:
+            self.seen.clear()
+        new = [*set(words).difference(self.seen)]
+        self.seen.update(zip(new, map(self.align_word, new, self.b.encode(new, num_threads=1))))
+        found = [*map(self.seen.__getitem__, words)]
+        for word in new:
+            if len(word) > self.LONGEST:
+                del self.seen[word]
         if not found or None in found:
             return {"n_a": 0, "n_b": 0, "n_groups": 0, "groups": "", "pairs": Counter()}
+        n_a, n_b, n_groups, groups, links = zip(*found)
         return {
-            "n_a": sum(f[0] for f in found), "n_b": sum(f[1] for f in found), "n_groups": sum(f[2] for f in found),
-            "groups": ";".join([f[3] for f in found]), "pairs": Counter([p for f in found for p in f[4]]),
+            "n_a": sum(n_a), "n_b": sum(n_b), "n_groups": sum(n_groups), "groups": ";".join(groups),
+            "pairs": Counter(chain.from_iterable(links)),
         }
 
 
