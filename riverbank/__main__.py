@@ -66,16 +66,17 @@ def _pregel(args: argparse.Namespace) -> None:
 
 
 def _word_graph(args: argparse.Namespace) -> None:
+    from pyspark.sql import functions as F
+
     from riverbank.operators import components as cops
+    from riverbank.operators import wordclasses as wc
     from riverbank.operators import wordgraph as wg
     from riverbank.sources.words import read_vertex_words
 
     spark = _session("word-graph")
     vertices = read_vertex_words(spark, args.file).persist()
-    pairs = wg.shared_word_pairs(vertices).persist()
-    edges = wg.sized_edges(pairs)
-    print("edges with a larger source:", wg.larger_source_edge_count(pairs).first()[0])
-    top = wg.most_popular_vertex(edges).first()
+    print("edges with a larger source:", wc.larger_source_edges(vertices).first()[0])
+    top = wc.most_popular_interval(vertices).first()
     print("most popular interval:", None if top is None else tuple(top))
     word = wg.most_popular_word(vertices).first()
     print("most popular word:", None if word is None else tuple(word))
@@ -83,7 +84,8 @@ def _word_graph(args: argparse.Namespace) -> None:
     print("largest component:", cops.largest_component_size(components).first()[0])
     holders = wg.top_word_vertex_count(vertices).first()
     print("intervals holding the top word:", None if holders is None else tuple(holders))
-    _emit(wg.avg_neighbor_words(edges), args.out)
+    neighbours = wc.interval_neighbours(vertices)
+    _emit(neighbours.select("id", (F.col("neighbor_words") / F.col("n_neighbors")).alias("avg_words")), args.out)
 
 
 def _type_counts(args: argparse.Namespace) -> None:

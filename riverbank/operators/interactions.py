@@ -7,9 +7,11 @@ micro-batches).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverbank.operators.runs import runs
+
 MENTION = "MT"
 
 
@@ -133,3 +135,69 @@ def watchlist_counts(interactions: DataFrame, members: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
     )
     return per_user.join(members.select("list_id", "userA"), "userA").select("list_id", "userA", "count")
+
+
+def windowed_mentions(interactions: DataFrame, size: str = "60 minutes", slide: str = "30 minutes", kind: str = MENTION) -> DataFrame:
+    """Mentions of each user in each event-time window: ``window_start, userB, count``."""
+    timed = interactions.where((F.col("type") == F.lit(kind)) & F.col("ts").isNotNull() & F.col("userB").isNotNull())
+    counts = timed.groupBy(F.window("ts", size, slide).alias("window"), "userB").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(F.col("window.start").alias("window_start"), "userB", "count")
+
+
+def leaderboard(counts: DataFrame, places: int = 10) -> DataFrame:
+    """The most mentioned users of each window, ties to the smaller id: ``window_start, place, userB, count``.
+
+    Spark keeps the best ``places`` of each window in every task before the shuffle, so a
+    window's many users never meet in one task.
+    """
+    order = Window.partitionBy("window_start").orderBy(F.desc("count"), "userB")
+    ranked = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
+    return ranked.select("window_start", "place", "userB", "count")
+
+
+def user_sessions(interactions: DataFrame, pause: int = 1800, width: int = 21_600) -> DataFrame:
+    """Sessions of each user, cut where more than ``pause`` seconds pass without an action.
+
+    Returns ``userA, session_start, session_end, n_actions``; rows without a user or a time
+    are left out.  A user who never pauses is worked on in slices of ``width`` seconds.
+    """
+    actions = interactions.where(F.col("userA").isNotNull() & F.col("ts").isNotNull())
+    found = runs(actions.select("userA", F.unix_timestamp("ts").alias("at")), ["userA"], "at", pause, width)
+    return found.select(
+        "userA", F.timestamp_seconds("first").alias("session_start"), F.timestamp_seconds("last").alias("session_end"),
+        F.col("n").alias("n_actions"),
+    )
+
+
+def late_lines(lines: DataFrame, lateness: int = 21_600, slide: int = 1800) -> DataFrame:
+    """Lines that come after a window they belong to was closed: ``file_no, line, event_time, behind_seconds``.
+
+    ``lines`` holds ``file_no, line, ts``.  When a file arrives, stream time is the latest
+    time in all files before it, and windows (which end every ``slide`` seconds) that end
+    ``lateness`` seconds before that or earlier are closed.  One row per file is enough to
+    find these thresholds.
+    """
+    files = lines.groupBy("file_no").agg(F.unix_timestamp(F.max("ts")).alias("latest"))
+    before = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
+    clock = files.select("file_no", F.max("latest").over(before).alias("stream_time")).where("stream_time IS NOT NULL")
+    closed = F.floor((F.col("stream_time") - lateness) / slide) * slide
+    at = F.unix_timestamp("ts")
+    return lines.where("ts IS NOT NULL").join(clock.repartition("stream_time"), "file_no").where(at < closed).select(
+        "file_no", "line", F.col("ts").alias("event_time"), (F.col("stream_time") - at).alias("behind_seconds")
+    )
+
+
+def added_type_counts(interactions: DataFrame, size: str = "60 minutes", slide: str = "30 minutes") -> DataFrame:
+    """What each feed file adds to the windowed type counts: ``file_no, window_start, type, added``."""
+    timed = interactions.where(F.col("ts").isNotNull())
+    counts = timed.groupBy("file_no", F.window("ts", size, slide).alias("window"), "type").agg(F.count(F.lit(1)).alias("added"))
+    return counts.select("file_no", F.col("window.start").alias("window_start"), "type", "added")
+
+
+def type_count_history(added: DataFrame) -> DataFrame:
+    """Every state of the windowed type counts: ``file_no, window_start, type, added, count``.
+
+    ``count`` is a window's total once the file was read.
+    """
+    so_far = Window.partitionBy("window_start", "type").orderBy("file_no").rowsBetween(Window.unboundedPreceding, 0)
+    return added.select("file_no", "window_start", "type", "added", F.sum("added").over(so_far).alias("count"))

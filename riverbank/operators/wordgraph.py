@@ -6,7 +6,8 @@ link are isolated.
 
 Finding all pairs is the expensive step: it costs the sum of squared word frequencies.
 It is done as an equi-join of word postings (never a Cartesian product) and only for the
-questions that need the pairs themselves (neighbour counts, triplets, edge counts).
+questions that need the pairs themselves (triplets, neighbour lists); counts and averages
+over neighbours come from :mod:`riverbank.operators.wordclasses`.
 Questions that only need to know *whether* an interval is linked, or which component it
 is in, use linear-size tables instead:
 
@@ -53,16 +54,16 @@ def shared_words(vertices: DataFrame) -> DataFrame:
 SALT_BUCKET = 1024
 
 
-def shared_word_pairs(vertices: DataFrame, bucket: int = SALT_BUCKET) -> DataFrame:
+def shared_word_pairs(vertices: DataFrame, bucket: int = SALT_BUCKET, fields: tuple[str, ...] = ("id", "n_words")) -> DataFrame:
     """Every unordered pair of intervals that share a word, once: ``one, two``.
 
-    Both are structs ``(id, n_words)``, ``one`` with the smaller id.  Words held by a single
+    Both are structs of ``fields``, which start with ``id``; ``one`` has the smaller id.  Words held by a single
     interval are dropped before the self-join, an equi-join on the word and on a pair of
     buckets of its holders; no key makes more than ``bucket`` squared pairs or so, however
     common its word is.
     """
     holders = word_holders(vertices).select("word", F.ceil(F.col("holders") / F.lit(bucket)).cast("int").alias("buckets"))
-    interval = F.struct("id", "n_words").alias("interval")
+    interval = F.struct(*fields).alias("interval")
     postings = (
         vertices.select(F.explode(F.array_distinct("words")).alias("word"), interval)
         .join(spread(holders), "word")
@@ -223,9 +224,8 @@ def word_graph_components(vertices: DataFrame, max_rounds: int = 60) -> DataFram
     return connected_components(vertices.select("id"), word_star_edges(vertices), max_rounds)
 
 
-def word_graph_profile(vertices: DataFrame, components: DataFrame) -> DataFrame:
-    """One-row summary of the graph and its components."""
-    pairs = shared_word_pairs(vertices)
+def word_graph_profile(vertices: DataFrame, components: DataFrame, edges: DataFrame) -> DataFrame:
+    """One-row summary of the graph and its components; ``edges`` is a row with ``n_edges``."""
     comp = (
         components.groupBy("component")
         .agg(F.count(F.lit(1)).alias("size"))
@@ -235,7 +235,7 @@ def word_graph_profile(vertices: DataFrame, components: DataFrame) -> DataFrame:
     profile = one_row(
         [
             vertices.agg(F.count(F.lit(1)).alias("n_vertices")),
-            pairs.agg((2 * F.count(F.lit(1))).alias("n_edges")),
+            edges,
             comp,
             linked_ids(vertices).agg(F.count(F.lit(1)).alias("n_linked")),
             top,

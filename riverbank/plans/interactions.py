@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbank.operators import interactions as ops
+from riverbank.operators.archive import archive_lines, checked_lines, read_archive
+from riverbank.session import scratch_path
 from riverbank.sources.files import read_table
 from riverbank.sources.interactions import (
     feed_file_profile,
@@ -74,3 +76,33 @@ def watchlist_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_mentioned_users_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct mentioned users per sliding 60-minute window."""
     return ops.approx_mentioned_users(interactions(spark, tables_dir), "60 minutes", "30 minutes")
+
+
+def trending_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most mentioned users in each sliding 60-minute window."""
+    return ops.leaderboard(ops.windowed_mentions(interactions(spark, tables_dir)))
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's sessions; an account that never pauses has a single very long one."""
+    return ops.user_sessions(interactions(spark, tables_dir))
+
+
+def interaction_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that come too late for windows closed after six hours, to choose that lateness by."""
+    lines = checked_lines(read_table(spark, tables_dir, "interaction_lines"))
+    return ops.late_lines(lines.select("file_no", "line", "ts"))
+
+
+def type_count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that the sliding type counts went through as files arrived."""
+    return ops.type_count_history(ops.added_type_counts(interactions(spark, tables_dir)))
+
+
+def interaction_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the feed in two runs, the second over all files again, and read every action once."""
+    lines = read_table(spark, tables_dir, "interaction_lines")
+    folder = scratch_path(spark, "interaction-archive")
+    archive_lines(spark, lines.where("file_no % 2 = 0"), folder)
+    archive_lines(spark, lines, folder)
+    return read_archive(spark, folder)

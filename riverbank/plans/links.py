@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riverbank.operators import graph as gops
 from riverbank.operators import ranking
+from riverbank.operators.triangles import clustering
 from riverbank.session import scratch_path
 from riverbank.sources.edges import (
     numeric_edge_flags,
@@ -159,3 +160,8 @@ def link_in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     PageRanks are combined map-side because of them.
     """
     return gops.in_degrees(_numeric_edges(spark, tables_dir))
+
+
+def link_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles of every vertex, and how closely its neighbours are linked to each other."""
+    return clustering(_numeric_edges(spark, tables_dir))

@@ -21,6 +21,7 @@ SAME_ROWS_AS = {
     "link_rank_join_cached": "link_rank_join",
     "mention_feed": "mentioned_users",
     "mention_feed_readback": "mentioned_users",
+    "mention_feed_compaction": "mentioned_users",
 }
 
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riverbank.operators import components as cops
+from riverbank.operators import wordclasses as wc
 from riverbank.operators import wordgraph as wg
+from riverbank.operators.runs import runs
 from riverbank.sources.files import read_table
 from riverbank.sources.words import parse_vertex_words
 
@@ -15,10 +18,6 @@ def vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_vertex_words(read_table(spark, tables_dir, "interval_words"))
 
 
-def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wg.sized_edges(wg.shared_word_pairs(vertices(spark, tables_dir)))
-
-
 def word_graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word file read as vertices."""
     return vertices(spark, tables_dir)
@@ -31,17 +30,18 @@ def word_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_graph_larger_source_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges whose source has more words than its target."""
-    return wg.larger_source_edge_count(wg.shared_word_pairs(vertices(spark, tables_dir)))
+    return wc.larger_source_edges(vertices(spark, tables_dir))
 
 
 def word_graph_most_popular_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The interval with the most neighbours, ties to more words, then the smaller id."""
-    return wg.most_popular_vertex(_edges(spark, tables_dir))
+    return wc.most_popular_interval(vertices(spark, tables_dir))
 
 
 def word_graph_avg_neighbor_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean word count of each linked interval's neighbours."""
-    return wg.avg_neighbor_words(_edges(spark, tables_dir))
+    found = wc.interval_neighbours(vertices(spark, tables_dir))
+    return found.select("id", (F.col("neighbor_words") / F.col("n_neighbors")).alias("avg_words"))
 
 
 def word_graph_most_popular_word(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def word_graph_linked_intervals(spark: SparkSession, tables_dir: str) -> DataFra
 
 def word_graph_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neighbour and word counts of every linked interval."""
-    return wg.neighbor_counts(_edges(spark, tables_dir))
+    return wc.interval_neighbours(vertices(spark, tables_dir)).select("id", "n_neighbors", "n_words")
 
 
 def word_graph_neighbor_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,4 +109,13 @@ def word_graph_has_top_word(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary: vertices, edges, components, isolated, largest, top word."""
     v = vertices(spark, tables_dir)
-    return wg.word_graph_profile(v, wg.word_graph_components(v))
+    return wg.word_graph_profile(v, wg.word_graph_components(v), wc.edge_count(v))
+
+
+def word_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word the longest stretch of consecutive intervals that hold it, ties to the first one."""
+    streaks = runs(wg.word_postings(vertices(spark, tables_dir)), ["word"], "id", 1, 10_000)
+    best = F.max(F.struct("n", (-F.col("first")).alias("back"))).alias("best")  # without repeats, n is a streak's length
+    return streaks.groupBy("word").agg(best, F.sum("n").alias("n_intervals")).select(
+        "word", (-F.col("best.back")).alias("first_interval"), (F.col("best.n") - F.col("best.back") - 1).alias("last_interval"), "n_intervals"
+    )

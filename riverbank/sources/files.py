@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbank.sources.versions import read_versions, versions
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of Parquet tables (``<tables_dir>/<name>.parquet``)."""
@@ -12,8 +14,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file or folder, such as the output of a streaming Parquet sink."""
-    return spark.read.parquet(path)
+    """A Parquet file or folder, or the last complete version in a folder of versions."""
+    found = versions(spark, path)
+    return read_versions(spark, found[-1:]) if found else spark.read.parquet(path)
 
 
 def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:

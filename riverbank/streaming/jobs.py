@@ -11,7 +11,10 @@ operator as its batch counterpart and starts a sink.  Every job returns the runn
   each window once, when it closes;
 * :func:`start_mention_feed` appends mentioned users to Parquet on a timer;
 * :func:`start_watchlist_counts` keeps a running action count per listed user;
-* :func:`start_approx_mentions` keeps an approximate distinct count per window.
+* :func:`start_approx_mentions` keeps an approximate distinct count per window;
+* :func:`start_trending_mentions` keeps the most mentioned users per window;
+* :func:`start_type_count_history` stores what each file adds to the type counts;
+* :func:`start_mention_log` stores mentioned users in batches that can be merged.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riverbank.operators import interactions as ops
 from riverbank.sources.interactions import read_interactions
-from riverbank.streaming.sinks import write_parquet_stream, write_snapshot_stream
+from riverbank.streaming.sinks import write_parquet_stream, write_snapshot_stream, write_version_stream
 
 
 def interaction_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -127,3 +130,33 @@ def start_approx_mentions(
     """Approximate distinct mentioned users per window, the whole table every micro-batch."""
     counts = ops.approx_mentioned_users(interaction_stream(spark, folder, max_files_per_trigger), size, slide, lg_k)
     return write_snapshot_stream(counts, sink, checkpoint, name=name, trigger=trigger)
+
+
+def start_trending_mentions(
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    checkpoint: str,
+    places: int = 10,
+    trigger: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """The most mentioned users of every window, the whole leaderboard stored after every micro-batch."""
+    counts = ops.windowed_mentions(interaction_stream(spark, folder, max_files_per_trigger))
+    return write_snapshot_stream(counts, out, checkpoint, trigger=trigger, finish=lambda c: ops.leaderboard(c, places))
+
+
+def start_type_count_history(
+    spark: SparkSession, folder: str, out: str, checkpoint: str, trigger: str | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """What each file adds to the type counts; :func:`type_count_history` turns it into every state."""
+    rows = interaction_stream(spark, folder, max_files_per_trigger).select("file_no", "ts", "type")
+    return write_version_stream(rows, out, checkpoint, trigger, ops.added_type_counts)
+
+
+def start_mention_log(
+    spark: SparkSession, folder: str, out: str, checkpoint: str, trigger: str | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """``userB`` of every exact 'MT' line; the stored batches can be merged while the job runs or rests."""
+    mentions = ops.mentioned_users(interaction_stream(spark, folder, max_files_per_trigger))
+    return write_version_stream(mentions, out, checkpoint, trigger)

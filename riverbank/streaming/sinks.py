@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from riverbank.sources.versions import drop_version, write_version
+
 AVAILABLE_NOW = "available-now"
 ONCE = "once"
+SNAPSHOTS_KEPT = 3  # versions of a running result that stay readable
 
 
 def with_trigger(writer, trigger: str | None):
@@ -45,13 +50,16 @@ def write_snapshot_stream(
     checkpoint: str | None = None,
     name: str | None = None,
     trigger: str | None = None,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Emit the whole aggregate after every micro-batch (complete output mode).
 
     ``sink`` is ``'console'`` (untruncated, every row), ``'memory'`` (an in-memory table
-    named ``name``, for small results and tests) or a folder path, which is overwritten
-    with a Parquet snapshot of the whole result on every micro-batch (written by the
-    executors, so large results never pass through the driver).
+    named ``name``, for small results and tests) or a folder, which gets a version of the
+    whole result for every micro-batch, written by the executors.  Read it with
+    :func:`riverbank.sources.versions.read_latest`: a batch that fails leaves the version
+    before it readable.  A folder belongs to one checkpoint.  ``finish`` turns the aggregate
+    into what is stored in a folder, with operations that streams don't allow.
     """
     writer = df.writeStream.outputMode("complete")
     if checkpoint:
@@ -65,10 +73,25 @@ def write_snapshot_stream(
             raise ValueError("a memory sink needs a query name")
         writer = writer.format("memory")
     else:
-        path = sink
+        written = []
 
         def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(path)
+            written.append(write_version(finish(batch) if finish else batch, sink, batch_id))
+            if len(written) > SNAPSHOTS_KEPT:
+                drop_version(batch.sparkSession, written.pop(0))
 
         writer = writer.foreachBatch(write_snapshot)
     return with_trigger(writer, trigger).start()
+
+
+def write_version_stream(
+    df: DataFrame, folder: str, checkpoint: str, trigger: str | None = None, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> StreamingQuery:
+    """Store each micro-batch's new rows as a version of ``folder``, after ``finish``.
+
+    A batch that is repeated after a failure is read once, so no row is lost or repeated.
+    """
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: write_version(finish(batch) if finish else batch, folder, batch_id) and None
+    )
+    return with_trigger(writer, trigger).start()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riverbank.operators import ranking
 from riverbank.operators import wordgraph as wg
 from riverbank.plans import interactions, links, telemetry, wordgraph
-from riverbank.sources.edges import parse_text_edges
+from riverbank.sources.edges import parse_numeric_edges, parse_text_edges
 from riverbank.sources.files import read_table
 from riverbank.sources.words import with_line_numbers
 from tests.conftest import assert_same_rows, spark_rows
@@ -102,8 +102,9 @@ def test_no_python_evaluation_in_plans(spark, sf0001):
 
 
 def test_scans_read_only_needed_columns(spark, sf0001):
-    text = plan_text(links.link_edges_numeric(spark, sf0001))
+    text = plan_text(parse_numeric_edges(read_table(spark, sf0001, "edge_lines").withColumn("other", F.rand())).edges)
     assert "ReadSchema: struct<line:string>" in text
+    assert "ReadSchema: struct<line_no:bigint,line:string>" in plan_text(wordgraph.word_graph_vertices(spark, sf0001))
 
 
 def test_rank_reports_round_trip(spark, sf0001):
