@@ -39,9 +39,9 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their target weights."""
-    repeats = mix_sources(docs).where("repeats > 0").select(F.col("doc_id").alias("_mixed_id"), "repeats")
-    times = F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("_time")
-    return docs.join(repeats, docs["doc_id"] == repeats["_mixed_id"]).select(*docs.columns, times).drop("_time")
+    mix = mix_sources(docs).where("repeats > 0").select(F.col("doc_id").alias("_mixed_id"), F.col("repeats").alias("_repeats"))
+    times = F.explode(F.sequence(F.lit(1), F.col("_repeats"))).alias("_time")
+    return docs.join(mix, docs["doc_id"] == mix["_mixed_id"]).select(*docs.columns, times).drop("_time")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,9 +58,26 @@ STAGES = [
 ]
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with every id once: of rows that share an id, the one with the greatest text.
+
+    The stages choose documents by id.  Ids are counted first, so that a table without
+    repeats, the usual one, is not shuffled.
+    """
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return docs
+    best = docs.select("doc_id", F.struct(*docs.columns).alias("_row"), F.col("text").alias("_text"))
+    return best.groupBy("doc_id").agg(F.max_by("_row", F.struct("_text", "_row")).alias("_row")).select("_row.*")
+
+
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written to the shared folder and read back."""
-    docs = read_table(spark, tables_dir, "documents")
+    """Apply all stages to ``documents``; each result is written to the shared folder and read back.
+
+    Rows that repeat an id count as one document.  Further columns pass through all stages
+    but the last, whatever their names; an empty table gives an empty result.
+    """
+    docs = one_row_per_id(read_table(spark, tables_dir, "documents"))
     for number, (_, stage) in enumerate(STAGES):
         path = scratch_path(spark, f"corpus-{number}")
         stage(spark, docs, tables_dir).write.parquet(path)
