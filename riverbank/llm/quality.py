@@ -2,8 +2,8 @@
 
 A few heuristic labellers each vote a text good or junk, or abstain.  How often every
 combination of votes occurs is counted over all documents; expectation-maximisation finds
-from these counts how accurate each labeller is, without any given labels, and so how
-likely each combination is to be good.  Those posterior labels train a linear scorer on
+from these counts how accurate each labeller is on good texts and on junk, without any given
+labels, and so how likely each combination is to be good.  Those posterior labels train a linear scorer on
 hashed word shapes, which also judges the texts on which labellers abstain.
 """
 
@@ -21,15 +21,20 @@ from riverbank.sources.files import read_table
 
 JUNK, GOOD, NO_VOTE = 0, 1, 2
 FEATURES = 512
+FEW = 4  # a text of so many words says half as much about itself as a long one
 TRAINING_ROWS = 12_000  # posterior labels that train the scorer, at most
-# A measure up to the first bound votes good, from the second on junk, else abstains.  Where
-# the first is None the labeller knows junk only.
-LABELLERS: dict[str, tuple[float | None, float]] = {
-    "not_prose": (0.1, 0.4),  # share of words of unusual shape or equal to the word before
-    "symbols": (None, 0.05),  # share of characters that are neither letters, digits, blanks nor punctuation
-    "capitals": (None, 0.5),  # share of ASCII letters that are capitals
-    "doubled": (None, 0.2),  # share of words equal to the word before
-    "wordless": (None, 0.2),  # share of words without a letter or digit
+INF = float("inf")
+# A labeller votes good if its measure lies between the two middle bounds, junk if it lies
+# outside the two outer ones, and else abstains.  They look at different things, so that
+# most errors of one are corrected by others; symbols and capitals only know junk.
+LABELLERS: dict[str, tuple[float, float, float, float]] = {
+    "odd_words": (-INF, 0, 0.1, 0.4),  # share of words of unusual shape
+    "letters": (0.7, 0.77, 0.9, INF),  # share of characters that are letters
+    "sentences": (-INF, 0, 25, 35),  # words for each one that ends a sentence
+    "variety": (0.5, 0.6, 1, INF),  # share of words that are different
+    "fresh": (-INF, 0, 0.05, 0.2),  # share of words equal to the word before
+    "symbols": (-INF, INF, -INF, 0.05),  # share of characters that are neither letters, digits, blanks nor punctuation
+    "capitals": (-INF, INF, -INF, 0.5),  # share of ASCII letters that are capitals
 }
 
 # Byte classes: a lower case or not ASCII, A capital, 0 digit; others stand for themselves.
@@ -41,7 +46,7 @@ _SHAPE[ord("0") : ord("9") + 1] = ord("0")
 _SYMBOL = np.isin(_SHAPE, np.frombuffer(b"#$%&*+/<=>@[\\]^_`{|}~", np.uint8))
 _ENDS = ("", ",", ".", ";", ":", "!", "?")
 _PROSE = word_hashes(" ".join(w + e for w in ("a", "Aa", "0", "a-a", "a'a") for e in _ENDS).encode())
-_NAMED = np.isin(_SHAPE, np.frombuffer(b"aA0", np.uint8))
+_STOP = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
 _BLANK = np.isin(_SHAPE, np.frombuffer(b" \t\n\v\f\r", np.uint8))
 
 
@@ -59,13 +64,12 @@ def measures(text: bytes) -> list[float]:
     codes = np.frombuffer(text, np.uint8)
     counts = np.bincount(_SHAPE[codes], minlength=128)
     letters = counts[ord("a")] + counts[ord("A")]
-    spaced = np.frombuffer(b" " + text, np.uint8)
-    blank = _BLANK[spaced]
-    starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
-    named = np.logical_or.reduceat(_NAMED[spaced], starts)
-    doubled = np.concatenate([[False], words[1:] == words[:-1]])
-    odd = doubled | ~np.isin(shape_words(text), _PROSE)
-    return [odd.mean(), _SYMBOL[codes].mean(), counts[ord("A")] / max(1, letters), doubled.mean(), 1 - named.mean()]
+    spaced = np.frombuffer(text + b" ", np.uint8)
+    stops = np.count_nonzero(_STOP[spaced[:-1]] & _BLANK[spaced[1:]])
+    return [
+        1 - np.isin(shape_words(text), _PROSE).mean(), letters / len(codes), len(words) / max(1, stops), len(np.unique(words)) / len(words),
+        np.count_nonzero(words[1:] == words[:-1]) / len(words), _SYMBOL[codes].mean(), counts[ord("A")] / max(1, letters),
+    ]
 
 
 def vote(text: bytes) -> int:
@@ -73,28 +77,32 @@ def vote(text: bytes) -> int:
     if not text.strip():
         return 0
     out = 0
-    for value, (good, junk) in zip(measures(text), LABELLERS.values()):
-        out = 3 * out + (GOOD if good is not None and value <= good else JUNK if value >= junk else NO_VOTE)
+    for value, (low, least, most, high) in zip(measures(text), LABELLERS.values()):
+        out = 3 * out + (GOOD if least <= value <= most else JUNK if value < low or value >= high else NO_VOTE)
     return out
 
 
-def posteriors(counts: dict[int, int], rounds: int = 100) -> np.ndarray:
-    """Chance of being good for every combination of votes, by expectation-maximisation.
+def posteriors(counts: dict[int, int], labellers: int = len(LABELLERS), rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of being good for every combination of votes, and how the labellers vote.
 
-    A labeller's accuracy is how often its votes agree with the posterior labels; a label's
-    posterior weighs the votes by accuracy.  Labellers start out as right in nine of ten votes.
+    Expectation-maximisation alternates between how likely each combination is to be good,
+    given how often each labeller votes junk, good or not at all on good texts and on junk,
+    and those rates, given the chances.  The rates are the second result, by class (junk,
+    good), labeller and vote.  The majority of the votes is where it starts.
     """
-    n = len(LABELLERS)
-    votes = np.array([[code // 3 ** (n - 1 - j) % 3 for j in range(n)] for code in range(3**n)])
-    weight = np.array([counts.get(code, 0) for code in range(3**n)], float)
-    sign = (votes == GOOD).astype(float) - (votes == JUNK)
-    accuracy, share = np.full(n, 0.9), 0.5
+    votes = np.array([[code // 3 ** (labellers - 1 - j) % 3 for j in range(labellers)] for code in range(3**labellers)])
+    weight = np.array([counts.get(code, 0) for code in range(3**labellers)], float)
+    cast = np.stack([votes == v for v in (JUNK, GOOD, NO_VOTE)], -1).astype(float)
+    lead = cast[..., GOOD].sum(1) - cast[..., JUNK].sum(1)
+    good = 1 / (1 + np.exp(-2.0 * lead))
     for _ in range(rounds):
-        good = 1 / (1 + np.exp(-np.log(share / (1 - share)) - sign @ np.log(accuracy / (1 - accuracy))))
-        right = np.where(sign > 0, good[:, None], 1 - good[:, None]) * (sign != 0)
-        accuracy = (weight @ right + 9) / (weight @ (sign != 0) + 10)
-        share = (weight @ good + 1) / (weight.sum() + 2)
-    return good
+        mass = np.stack([weight * (1 - good), weight * good])
+        rates = np.einsum("yc,cjv->yjv", mass, cast) + 1
+        rates /= rates.sum(2, keepdims=True)
+        share = mass.sum(1) + 1
+        odds = np.log(share[GOOD] / share[JUNK]) + np.einsum("cjv,jv->c", cast, np.log(rates[GOOD] / rates[JUNK]))
+        good = 1 / (1 + np.exp(-odds.clip(-500, 500)))
+    return good, rates
 
 
 def features(text: bytes) -> np.ndarray:
@@ -102,7 +110,7 @@ def features(text: bytes) -> np.ndarray:
     out = np.zeros(FEATURES, np.float32)
     shapes = shape_words(text)
     if len(shapes):
-        out[: FEATURES - 2] = np.bincount((shapes % np.uint64(FEATURES - 2)).astype(np.int64), minlength=FEATURES - 2) / len(shapes)
+        out[: FEATURES - 2] = np.bincount((shapes % np.uint64(FEATURES - 2)).astype(np.int64), minlength=FEATURES - 2) / (len(shapes) + FEW)
         words = word_hashes(text)
         out[-2] = (words[1:] == words[:-1]).mean() if len(words) > 1 else 0
     out[-1] = 1
@@ -128,7 +136,7 @@ def learn_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = id_and_text(docs, id_col, text_col)
     voted = map_texts(texts, "votes int", lambda ids, data: {"votes": [vote(t) for t in data]})
     counts = dict(voted.groupBy("votes").count().collect())  # one row for each combination
-    good = posteriors(counts)
+    good, _ = posteriors(counts)
     every = max(1, -(-sum(counts.values()) // rows))
     sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0)
     schema = "votes int, features array<float>"
