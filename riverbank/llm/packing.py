@@ -152,11 +152,14 @@ def cross(a: list[list[int]], b: list[list[int]], sizes: np.ndarray, length: int
 
 
 def evolve(sizes: np.ndarray, elites: list[list[list[int]]], length: int, seed: int) -> list[list[int]]:
-    """One epoch of one island: the best packing found from ``elites`` and fresh ones."""
+    """One epoch of one island: the best packing found from ``elites`` and fresh ones.
+
+    A packing without a sequence too many can't be improved and ends the search.
+    """
     rng = np.random.default_rng(seed)
     least = -(-int(sizes.sum()) // length)
     population = list(elites)
-    while len(population) < POPULATION:
+    while len(population) < POPULATION and not any(len(p) == least for p in population):
         bins: list[list[int]] = []
         room: list[int] = []
         if population:  # a shuffled start in place of the longest-first one
