@@ -34,15 +34,18 @@ def ends_to_index(sizes: Iterable[int]) -> dict[int, int]:
     return dict(zip(accumulate(sizes), count(1)))
 
 
-def cut_groups(ids_a: list[int], sizes_a: list[int], ids_b: list[int], sizes_b: list[int]) -> tuple[list[str], list[int]]:
+def cut_groups(
+    ids_a: list[int], sizes_a: list[int], ids_b: list[int], sizes_b: list[int]
+) -> tuple[list[int], list[str], list[int], list[int]]:
     """Groups and links of two token lists, given by ids and sizes in bytes, that spell the same bytes.
 
-    A group is shown as its ids of both lists, ``a1,a2|b1``.  A link is a pair of ids whose
-    tokens overlap in at least one byte, as one number.
+    Returns the byte at which each group ends, the group's ids of both lists as ``a1,a2|b1``,
+    all links, and how many links there are up to each group's end.  A link is a pair of ids
+    whose tokens overlap in at least one byte, as one number.
     """
     index_a, index_b = ends_to_index(sizes_a), ends_to_index(sizes_b)
     shared = sorted(index_a.keys() & index_b.keys())
-    groups, links, a, b = [], [], 0, 0
+    groups, links, linked, a, b = [], [], [], 0, 0
     for next_a, next_b in zip(map(index_a.__getitem__, shared), map(index_b.__getitem__, shared)):
         if next_a - a == next_b - b == 1:
             groups.append(f"{ids_a[a]}|{ids_b[b]}")
@@ -63,8 +66,9 @@ def cut_groups(ids_a: list[int], sizes_a: list[int], ids_b: list[int], sizes_b:
                     left_b = sizes_b[j] if j < next_b else 0
                 else:
                     left_b = -ahead
+        linked.append(len(links))
         a, b = next_a, next_b
-    return groups, links
+    return shared, groups, links, linked
 
 
 class Aligner:
@@ -97,6 +101,8 @@ class Aligner:
             for i in range(self.b.get_piece_size())
         }
 
+        self.size_a = {i: len(token) for i, token in self.bytes_a.items()}
+        self.size_b = {i: len(token) for i, token in self.bytes_b.items()}
         self.seen: dict[str, tuple | None] = {}
 
     def words(self, text: str) -> list[str]:
@@ -115,15 +121,29 @@ class Aligner:
             out[-1] += " "
         return out
 
-    def align_word(self, word: str, ids_b: list[int]) -> tuple | None:
-        """Numbers of tokens and groups, the groups and the links of a space and ``word``; None if bytes get lost."""
-        spaced = " " + word
-        ids_a = self.a.encode_ordinary(spaced)
-        bytes_a, bytes_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        if not b"".join(bytes_a) == b"".join(bytes_b) == spaced.encode():
-            return None
-        groups, links = cut_groups(ids_a, [*map(len, bytes_a)], ids_b, [*map(len, bytes_b)])
-        return len(ids_a), len(ids_b), len(groups), ";".join(groups), tuple(links)
+    def align_words(self, words: list[str], ids_b: list[list[int]]) -> list[tuple | None]:
+        """For a space and each word: numbers of tokens and groups, the groups and the links; None if bytes get lost.
+
+        All words are aligned as one text, so none but the last may end in white space.
+        """
+        text = " " + " ".join(words)
+        ids_a, all_b = self.a.encode_ordinary(text), [*chain.from_iterable(ids_b)]
+        if b"".join(map(self.bytes_b.__getitem__, all_b)) != text.encode():
+            if len(words) == 1:
+                return [None]
+            half = len(words) // 2
+            return self.align_words(words[:half], ids_b[:half]) + self.align_words(words[half:], ids_b[half:])
+        sizes_a = [*map(self.size_a.__getitem__, ids_a)]
+        ends, groups, links, linked = cut_groups(ids_a, sizes_a, all_b, [*map(self.size_b.__getitem__, all_b)])
+        tokens_a, places = ends_to_index(sizes_a), dict(zip(ends, count(1)))
+        out, end, a, group, link = [], 0, 0, 0, 0
+        for word, own_b in zip(words, ids_b):
+            end += 1 + (len(word) if word.isascii() else len(word.encode()))
+            next_a, next_group = tokens_a[end], places[end]
+            next_link = linked[next_group - 1]
+            out.append((next_a - a, len(own_b), next_group - group, ";".join(groups[group:next_group]), tuple(links[link:next_link])))
+            a, group, link = next_a, next_group, next_link
+        return out
 
     def align(self, text: str) -> dict:
         """Counts, groups and links of one text; all zero and empty if it has no tokens."""
@@ -131,7 +151,11 @@ class Aligner:
         if len(self.seen) > self.MOST:
             self.seen.clear()
         new = [*set(words).difference(self.seen)]
-        self.seen.update(zip(new, map(self.align_word, new, self.b.encode(new, num_threads=1))))
+        if new:
+            if words[-1][-1:].isspace() and words[-1] not in self.seen:  # only a text's last word can end in white space
+                new.remove(words[-1])
+                new.append(words[-1])
+            self.seen.update(zip(new, self.align_words(new, self.b.encode(new, num_threads=1))))
         found = [*map(self.seen.__getitem__, words)]
         for word in new:
             if len(word) > self.LONGEST:

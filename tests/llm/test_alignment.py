@@ -83,6 +83,7 @@ def test_repeated_rows_each_have_a_row(spark, paths):
 
 
 def test_groups_are_cut_where_both_lists_end():
-    groups, links = cut_groups([1, 2, 3], [2, 1, 2], [7, 8, 9], [1, 2, 2])
+    ends, groups, links, linked = cut_groups([1, 2, 3], [2, 1, 2], [7, 8, 9], [1, 2, 2])
+    assert (ends, linked) == ([3, 5], [3, 4])
     assert groups == ["1,2|7,8", "3|9"]
     assert [divmod(x, 1 << 32) for x in links] == [(1, 7), (1, 8), (2, 8), (3, 9)]
