@@ -183,6 +183,25 @@ def net_averages(deltas: DataFrame, legacy: bool = False) -> DataFrame:
     return deltas.groupBy("run_id").agg(F.count(F.lit(1)).alias("hosts"), *aggs)
 
 
+def load_balance(deltas: DataFrame, counters: list[str]) -> DataFrame:
+    """How evenly each counter's load was spread over a run's hosts.
+
+    ``deltas`` has ``run_id, host_id`` and the counters; a host whose counter is null doesn't
+    count for it.  Returns ``run_id, counter, hosts, mean_load, max_load, busiest_host, skew``;
+    the smallest id is the busiest host among equals, and ``skew`` (the highest load over the
+    mean) is null where there was no load.
+    """
+    each = F.inline(F.array(*[F.struct(F.lit(c).alias("counter"), F.col(c).alias("load")) for c in counters]))
+    loads = deltas.select("run_id", "host_id", each).where(F.col("load").isNotNull())
+    top = F.max(F.struct("load", (-F.col("host_id")).alias("back"))).alias("top")
+    total = F.sum(F.col("load").cast("decimal(38,0)")).cast("double")
+    found = loads.groupBy("run_id", "counter").agg(F.count(F.lit(1)).alias("hosts"), (total / F.count(F.lit(1))).alias("mean_load"), top)
+    skew = F.when(F.col("mean_load") != 0, F.col("top.load") / F.col("mean_load"))
+    return found.select(
+        "run_id", "counter", "hosts", "mean_load", F.col("top.load").alias("max_load"), (-F.col("top.back")).alias("busiest_host"), skew.alias("skew")
+    )
+
+
 def io_report(disk_report: DataFrame, net_report: DataFrame) -> DataFrame:
     """Disk and network figures of every run side by side (a run may lack one kind)."""
     disk = disk_report.select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riverbank.operators import graph as gops
 from riverbank.operators import ranking
+from riverbank.operators.reach import bow_tie
 from riverbank.operators.triangles import clustering
 from riverbank.session import scratch_path
 from riverbank.sources.edges import (
@@ -165,3 +166,8 @@ def link_in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triangles of every vertex, and how closely its neighbours are linked to each other."""
     return clustering(_numeric_edges(spark, tables_dir))
+
+
+def link_bow_tie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The graph's core of vertices that all reach each other, and how every vertex stands to it."""
+    return bow_tie(_numeric_edges(spark, tables_dir))

@@ -98,3 +98,9 @@ def counter_snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept hosts whose tracked counters went down between phases."""
     return tm.counter_resets(_disk(spark, tables_dir), _net(spark, tables_dir))
+
+
+def io_load_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and counter, how evenly disk and network load was spread over the hosts, and the busiest one."""
+    disk = tm.load_balance(tm.snapshot_disk_deltas(_disk(spark, tables_dir)), ["sectors_read", "sectors_written"])
+    return disk.union(tm.load_balance(tm.snapshot_net_deltas(_net(spark, tables_dir)), ["rx_bytes", "tx_bytes"]))

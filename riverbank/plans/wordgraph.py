@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbank.operators import associations
 from riverbank.operators import components as cops
 from riverbank.operators import wordclasses as wc
 from riverbank.operators import wordgraph as wg
 from riverbank.operators.runs import runs
+from riverbank.session import scratch_path
 from riverbank.sources.files import read_table
-from riverbank.sources.words import parse_vertex_words
+from riverbank.sources.words import frequent_words, number_rows, parse_vertex_words, read_vertex_words, write_word_file
 
 
 def vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,3 +121,22 @@ def word_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaks.groupBy("word").agg(best, F.sum("n").alias("n_intervals")).select(
         "word", (-F.col("best.back")).alias("first_interval"), (F.col("best.n") - F.col("best.back") - 1).alias("last_interval"), "n_intervals"
     )
+
+
+def word_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word pairs that at least two intervals share, and how far above chance they do."""
+    return associations.word_associations(vertices(spark, tables_dir))
+
+
+def interval_word_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word file made from raw posts and read back by line number, with each line's interval.
+
+    Documents serve as the posts, ten ids to an interval.
+    """
+    posts = read_table(spark, tables_dir, "documents").select(F.floor(F.col("doc_id") / 10).alias("interval_no"), "text")
+    folder = scratch_path(spark, "interval-words")
+    frequent_words(posts).write.parquet(f"{folder}/words")
+    found = spark.read.parquet(f"{folder}/words")
+    write_word_file(found, f"{folder}/lines")
+    lines = read_vertex_words(spark, f"{folder}/lines").select(F.col("id").alias("line_no"), "words")
+    return lines.join(number_rows(found.select("interval_no"), "interval_no", "line_no"), "line_no").select("line_no", "interval_no", "words")

@@ -52,6 +52,33 @@ def with_dense_ids(df: DataFrame, bucket: list[str], order: str, id_col: str = "
     )
 
 
+def number_rows(df: DataFrame, order: str, id_col: str, width: int = 1_000_000) -> DataFrame:
+    """Add gap-free 0-based numbers in the order of the whole-number column ``order``, which has no repeats."""
+    ranges = df.withColumn("_range", F.floor(F.col(order) / width))
+    return with_dense_ids(ranges, ["_range"], order, id_col).drop("_range")
+
+
+def frequent_words(posts: DataFrame, most: int = 10) -> DataFrame:
+    """The ``most`` frequent words of every interval's posts: ``interval_no, words``.
+
+    ``posts`` has ``interval_no, text``.  Words stand between blanks, line ends and commas;
+    the more frequent one comes first, then the smaller one.  Intervals without words are
+    left out.
+    """
+    words = posts.select("interval_no", F.explode(F.split("text", r"[ \t\n\r,]+")).alias("word")).where("word != ''")
+    counts = words.groupBy("interval_no", "word").agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy("interval_no").orderBy(F.desc("n"), "word"))
+    kept = counts.withColumn("place", place).where(F.col("place") <= most)
+    listed = kept.groupBy("interval_no").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("words"))
+    return listed.select("interval_no", F.col("words.word").alias("words"))
+
+
+def write_word_file(intervals: DataFrame, path: str) -> None:
+    """Write ``interval_no, words`` as text, one line of comma-separated words per interval, in interval order."""
+    lines = intervals.repartitionByRange("interval_no").sortWithinPartitions("interval_no")
+    lines.select(F.array_join("words", ",")).write.text(path)
+
+
 def with_line_numbers(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text file or folder numbered 0, 1, 2, ... in file order: ``(line_no, line)``.
 
