@@ -10,7 +10,7 @@ live.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbank.session import cut_lineage
@@ -29,7 +29,8 @@ def _spans(text: Column, kind: str, pattern: str, good) -> Column:
     """Matches of ``pattern`` as ``(start, end, kind, value)`` structs, in order.
 
     Spark returns the matches and the pieces between them, not their places; the places are
-    running sums of both lengths, in code points.
+    running sums of both lengths, in code points.  They are added up in about as many
+    stretches as a stretch has matches, since appending to one long list copies it each time.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.transform(F.split(text, pattern, -1), F.length)
@@ -44,7 +45,19 @@ def _spans(text: Column, kind: str, pattern: str, good) -> Column:
             F.struct(end.alias("at"), F.concat(acc["out"], F.array(span)).alias("out"))
         )
 
-    spans = F.filter(F.aggregate(pairs, start, step, lambda acc: acc["out"]), good)
+
+    def cut(pairs: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(pairs))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(pairs), width), lambda i: F.slice(pairs, i, width))
+
+    stretches = F.flatten(F.transform(F.array(pairs), cut))  # as a lambda's argument, the pairs are worked out once
+
+    def append(done: Column, stretch: Column) -> Column:
+        last = F.struct(F.element_at(done, -1)["at"].alias("at"), start["out"].alias("out"))
+        return F.concat(done, F.array(F.aggregate(stretch, last, step)))
+
+    every = F.aggregate(stretches, F.array(start), append, lambda done: F.flatten(F.transform(done, lambda d: d["out"])))
+    spans = F.filter(every, good)
     none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
@@ -60,6 +73,16 @@ def _in_order(spans: Column) -> Column:
     return F.array_sort(keyed)
 
 
+def _without_covered(spans: DataFrame) -> DataFrame:
+    """Leave out tokens that overlap a span found by pattern in the same row."""
+    by_pattern = F.col("span.kind") != "owned"
+    window = lambda order: Window.partitionBy("row").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ended = F.max(F.when(by_pattern, F.col("span.end"))).over(window(F.asc("span.start")))
+    begins = F.min(F.when(by_pattern, F.col("span.start"))).over(window(F.desc("span.start")))
+    covered = (F.coalesce(ended, F.lit(0)) > F.col("span.start")) | F.coalesce(begins < F.col("span.end"), F.lit(False))
+    return spans.withColumn("covered", covered).where(by_pattern | ~F.col("covered")).drop("covered")
+
+
 def find_secrets(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -99,14 +122,13 @@ def find_secrets(
         base.alias("base"),
         _spans(text, "owned", TOKEN, random_looking).alias("tokens"),
     )
-    outside = lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-    every = _in_order(F.concat("base", F.filter("tokens", outside)))
+    every = _in_order(F.concat("base", "tokens"))
     # Written down, so that texts are searched once and rows stay as numbered.
     scanned = cut_lineage(scanned.select("row", "doc_id", "repository", "owner", every.alias("spans")))
     span = F.col("span")
     # An assigned value is the same secret as the bare one, whatever name it is assigned to.
     secret = F.when(span["kind"] == "assign", F.regexp_extract(span["value"], ASSIGN, 1)).otherwise(span["value"])
-    spans = scanned.select("row", "repository", "owner", F.explode("spans").alias("span")).withColumn("hash", F.sha2(secret, 256))
+    spans = _without_covered(scanned.select("row", "repository", "owner", F.explode("spans").alias("span"))).withColumn("hash", F.sha2(secret, 256))
     use = spans.groupBy("hash").agg(
         F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")
     )
