@@ -153,12 +153,12 @@ def likeness(a: str, b: str) -> float:
 
 
 def with_next(docs: DataFrame, parts: int) -> DataFrame:
-    """Deal ``doc_id, text`` into id ranges, sorted, each followed by the next range's first row.
+    """Deal ``doc_id, text`` into id ranges, one for each partition, sorted and followed by the next range's first row.
 
     That row is marked ``ahead``; the last range is followed by the very first row.
     """
     shares = [i / parts for i in range(1, parts)]
-    bounds = np.array(docs.agg(F.percentile_approx("doc_id", shares, 10_000)).first()[0] or []) if shares else np.array([])
+    bounds = np.array(docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 20 * parts))).first()[0] or []) if shares else np.array([])
 
     @F.pandas_udf("long")
     def part_of(ids: pd.Series) -> pd.Series:
@@ -175,8 +175,8 @@ def with_next(docs: DataFrame, parts: int) -> DataFrame:
 
     return (
         docs.select("doc_id", "text", F.explode(slots("doc_id")).alias("slot"))
-        .select("doc_id", "text", F.floor(F.col("slot") / 2).alias("part"), (F.col("slot") % 2 == 1).alias("ahead"))
-        .repartition(parts, "part")
+        .select("doc_id", "text", F.floor(F.col("slot") / 2).cast("int").alias("part"), (F.col("slot") % 2 == 1).alias("ahead"))
+        .repartitionById(parts, "part")
         .sortWithinPartitions("part", "ahead", "doc_id", "text")
     )
 
@@ -191,7 +191,8 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     that repeat one follow each other in order of their texts.
     """
     texts = id_and_text(docs, id_col, text_col)
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Input splits have a bounded size, so the ranges grow in number and not in size.
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * docs.rdd.getNumPartitions())
     ddl = (
         f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_chars long, edited_sha256 string, fingerprint string, "
         "edited_fingerprint string, near_edited double, near_next double"
