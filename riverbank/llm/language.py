@@ -75,8 +75,11 @@ def learn_filters(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     counted = map_texts(id_and_text(labelled, lang_col, text_col), "doc_id {id}, gram long, n long", count, 2048)
     counted = counted.groupBy("doc_id", "gram").agg(F.sum("n").alias("n"))
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n"), "gram"))
-    rows = counted.withColumn("place", first).where(F.col("place") <= grams).collect()
+    # First within parts of a language, so that no task sorts all of its trigrams.
+    for keys in (["doc_id", F.pmod(F.hash("gram"), F.lit(64))], ["doc_id"]):
+        first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("n"), "gram"))
+        counted = counted.withColumn("place", first).where(F.col("place") <= grams).drop("place")
+    rows = counted.collect()
     languages = sorted({r.doc_id for r in rows})
     slices = np.zeros((len(languages) // 64 + 1, POSITIONS), np.uint64)
     false_rate = np.zeros(len(languages))
