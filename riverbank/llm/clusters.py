@@ -36,12 +36,14 @@ def first_tiles(clusters: DataFrame, block: int = BLOCK) -> DataFrame:
     of the shuffle holds: a block of a large cluster, or some small clusters.
     """
     weight = F.greatest(F.count(F.lit(1)), F.ceil(F.sum("size") / USUAL_SIZE))
-    sizes = clusters.groupBy("component").agg(F.ceil(weight / block).alias("blocks"), F.count(F.lit(1)).alias("members"))
-    total = sizes.agg(F.coalesce(F.sum("blocks"), F.lit(0)), F.coalesce(F.sum("members"), F.lit(0))).first()
-    dealt = clusters.join(sizes.repartition("blocks", "component"), "component")
+    sizes = clusters.groupBy("component").agg(
+        F.ceil(weight / block).alias("blocks"), F.count(F.lit(1)).alias("members"), weight.alias("weight")
+    )
+    total = sizes.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
+    dealt = clusters.join(sizes.drop("weight").repartition("blocks", "component"), "component")
     leads = (F.col("doc_id") == F.col("component")) | (_share(F.col("members"), 1) < LEADERS)
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    shared = F.pmod(F.xxhash64("component"), F.lit(max(1, total[1] // max(1, block // 2))))
+    shared = F.pmod(F.xxhash64("component"), F.lit(max(1, total // max(1, block // 2))))
     tiles = dealt.select(
         "doc_id", "component", "blocks", leads.alias("leads"),
         F.explode(F.when(leads, every).otherwise(F.array(_share(F.col("blocks"), 0)))).alias("tile"),

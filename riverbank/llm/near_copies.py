@@ -6,16 +6,17 @@ meet in a block if any of ``BANDS`` keys of ``DEPTH`` minimum hashes agree, whic
 of similarity 0.8 miss with a chance below 1 in 10^10, and unrelated ones hardly ever reach
 by a shared passage.  Within a block the overlaps are accumulated as dense products of
 column slices, pairs below the bound that their sizes set are discarded, and a spanning
-tree of the links goes out.
+tree of the links goes out.  ``clusters`` deals documents into blocks, so that no task holds
+a large cluster whole.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbank.llm.clusters import BLOCK, cluster_links
 from riverbank.llm.text import id_and_text, map_texts, mix, span_hashes, word_hashes
 from riverbank.operators.components import connected_components
 from riverbank.session import cut_lineage
@@ -24,7 +25,6 @@ from riverbank.sources.files import read_table
 WORDS = 5
 PERCENT = 80
 BANDS, DEPTH = 48, 4
-BLOCK = 1024  # documents of one cluster multiplied together
 COLUMNS = 4096  # n-grams multiplied at once
 _ORDERS = (mix(np.arange(1, BANDS * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 _BAND = np.repeat(np.arange(BANDS, dtype=np.uint64), DEPTH) << np.uint64(32)
@@ -77,28 +77,6 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
-def deal_tiles(clusters: DataFrame, block: int) -> DataFrame:
-    """Deal clusters (``id, component``) into tiles to multiply, and the tiles into groups.
-
-    Returns ``doc_id, component, one, two, bucket``, one row for each tile a document is in.
-    Every two blocks of a cluster meet in one tile, which is a group of its own; a cluster
-    of a single block is one tile and shares its group with other such clusters.  So no
-    group holds more than a few blocks, however large a cluster is.
-    """
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    tiles = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-        lambda other: F.struct(F.least(own, other).alias("one"), F.greatest(own, other).alias("two")),
-    )
-    members = clusters.join(sizes.repartition("blocks", "component"), "component").select(
-        F.col("id").alias("doc_id"), "component", "blocks", F.explode(tiles).alias("tile")
-    )
-    shared = F.pmod(F.xxhash64("component"), F.lit(max(1, clusters.count() // max(1, block // 2))))
-    bucket = F.when(F.col("blocks") > 1, F.xxhash64("component", "tile")).otherwise(shared)
-    return members.select("doc_id", "component", "tile.one", "tile.two", bucket.alias("bucket"))
-
-
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT, block: int = BLOCK
 ) -> DataFrame:
@@ -131,24 +109,12 @@ def near_duplicates(
     )
     edges = cut_lineage(edges.distinct())
     ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
-    clusters = cut_lineage(connected_components(ends, edges))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-
-    def multiply(frame: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, cluster in frame.drop_duplicates(["component", "one", "two", "doc_id"]).groupby(["component", "one", "two"]):
-            ids = cluster.sort_values("doc_id")
-            label = linked([shingles(t.encode("utf-8", "replace"), words) for t in ids.text], percent)
-            names = ids.doc_id.to_numpy()
-            out.append(pd.DataFrame({"src": names, "dst": names[label]})[label != np.arange(len(label))])
-        return pd.concat(out)
-
-    links = (
-        texts.join(deal_tiles(clusters, block), "doc_id")
-        .select("doc_id", "text", "component", "one", "two", "bucket")
-        .groupBy("bucket").applyInPandas(multiply, f"src {id_type}, dst {id_type}")
+    clusters = cut_lineage(
+        connected_components(ends, edges).join(alike.select(F.col("row").alias("id"), F.col("n").alias("size")), "id")
+        .select(F.col("id").alias("doc_id"), "component", "size")
     )
-    groups = connected_components(alike.select(F.col("row").alias("id")), cut_lineage(links))
+    links = cluster_links(texts, clusters, lambda data: linked([shingles(t, words) for t in data], percent), block)
+    groups = connected_components(alike.select(F.col("row").alias("id")), links)
     named = alike.select("n", "a", "b", "row").join(groups, F.col("row") == F.col("id")).select("row", "n", "a", "b", "component")
     return sets.select("doc_id", "n", "a", "b").join(named.repartition("row"), ["n", "a", "b"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")

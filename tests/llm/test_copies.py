@@ -8,9 +8,10 @@ import re
 from collections import Counter
 
 from riverbank.llm.exact_copies import chunks, exact_duplicates
-from riverbank.llm.near_copies import deal_tiles, near_duplicates
+from riverbank.llm.near_copies import near_duplicates
 from riverbank.llm.passages import remove_repeated
 from riverbank.llm.text import without_ids
+from tests.llm.conftest import frame, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -67,14 +68,16 @@ def test_near_duplicates(docs, rows, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
-def test_a_large_cluster_makes_no_large_group(spark):
-    clusters = spark.range(1600).selectExpr("id", "if(id < 1500, 0, id - id % 4) as component")
-    tiles = deal_tiles(clusters, 32).toPandas()
-    assert tiles.groupby("bucket").size().max() <= 4 * 32
-    of_large = tiles[tiles.component == 0]
-    met = {tile: set(ids) for tile, ids in of_large.groupby(["one", "two"]).doc_id}
-    tiles_of = {i: {t for t, ids in met.items() if i in ids} for i in range(0, 1500, 50)}
-    assert all(tiles_of[i] & tiles_of[j] for i in tiles_of for j in tiles_of)  # every two meet somewhere
+def test_a_chain_of_copies_in_many_blocks(spark):
+    rng = random.Random(6)
+    page, rows = words(rng, 300).split(), []
+    for i in range(90):  # each text differs from the one before by a few words, the ends by all
+        page[3 * i : 3 * i + 3] = words(rng, 3).split()
+        rows.append((i * 7 % 90, " ".join(page), None, None))
+    expected = expected_groups(rows)
+    assert {c for *_, c in expected} == {0}
+    for block in (8, 1024):
+        assert {tuple(r) for r in near_duplicates(frame(spark, rows), block=block).collect()} == expected
 
 
 def expected_rest(rows, window=35):
