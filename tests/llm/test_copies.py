@@ -10,7 +10,7 @@ from collections import Counter
 from riverbank.llm.exact_copies import chunks, exact_duplicates
 from riverbank.llm.near_copies import near_duplicates
 from riverbank.llm.passages import remove_repeated
-from riverbank.llm.text import without_ids
+from riverbank.llm.text import with_ids, without_ids
 from tests.llm.conftest import frame, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -104,3 +104,9 @@ def test_without_ids_by_broadcast_and_by_shuffle(docs, rows):
         left = without_ids(docs, some, most=most)
         assert left.columns == docs.columns
         assert {r.doc_id for r in left.collect()} == {i for i, *_ in rows if i % 2}
+
+
+def test_many_ids_do_not_pass_through_the_driver(spark):
+    docs = spark.createDataFrame([(1, "a"), (700_000, "b")], "doc_id long, text string")
+    sent = lambda n: "strategy=broadcast" in with_ids(docs, spark.range(n).toDF("doc_id"))._jdf.queryExecution().optimizedPlan().toString()
+    assert sent(1000) and not sent(600_000)
