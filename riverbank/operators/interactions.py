@@ -155,14 +155,15 @@ def leaderboard(counts: DataFrame, places: int = 10) -> DataFrame:
     return ranked.select("window_start", "place", "userB", "count")
 
 
-def user_sessions(interactions: DataFrame, pause: int = 1800, width: int = 21_600) -> DataFrame:
+def user_sessions(interactions: DataFrame, pause: int = 1800, width: int = 21_600, rows: int | None = None) -> DataFrame:
     """Sessions of each user, cut where more than ``pause`` seconds pass without an action.
 
     Returns ``userA, session_start, session_end, n_actions``; rows without a user or a time
     are left out.  A user who never pauses is worked on in slices of ``width`` seconds.
+    ``rows`` is the number of actions, if it is known.
     """
     actions = interactions.where(F.col("userA").isNotNull() & F.col("ts").isNotNull())
-    found = runs(actions.select("userA", F.unix_timestamp("ts").alias("at")), ["userA"], "at", pause, width)
+    found = runs(actions.select("userA", F.unix_timestamp("ts").alias("at")), ["userA"], "at", pause, width, rows)
     return found.select(
         "userA", F.timestamp_seconds("first").alias("session_start"), F.timestamp_seconds("last").alias("session_end"),
         F.col("n").alias("n_actions"),

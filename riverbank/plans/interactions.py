@@ -85,7 +85,8 @@ def trending_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's sessions; an account that never pauses has a single very long one."""
-    return ops.user_sessions(interactions(spark, tables_dir))
+    lines = read_table(spark, tables_dir, "interaction_lines")
+    return ops.user_sessions(parse_interaction_lines(lines), rows=lines.count())
 
 
 def interaction_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

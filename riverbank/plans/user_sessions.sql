@@ -11,7 +11,7 @@ marked AS (
     FROM actions WHERE userA IS NOT NULL AND ts IS NOT NULL
 ),
 numbered AS (
-    SELECT userA, ts, SUM(starts) OVER (PARTITION BY userA ORDER BY ts ROWS UNBOUNDED PRECEDING) AS n FROM marked
+    SELECT userA, ts, SUM(starts) OVER (PARTITION BY userA ORDER BY ts) AS n FROM marked
 )
 SELECT userA, MIN(ts) AS session_start, MAX(ts) AS session_end, COUNT(*) AS n_actions
 FROM numbered GROUP BY userA, n

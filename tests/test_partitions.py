@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from riverbank import session
-from riverbank.operators.reach import peeled
 from riverbank.operators.runs import runs
 
 
@@ -14,3 +15,10 @@ def test_small_table_is_dealt_into_few_tasks(spark):
         assert session.cut_lineage(session.spread(spark.range(10))).rdd.getNumPartitions() < 64
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_runs_of_many_points_are_found_in_many_tasks(spark):
+    points = spark.range(100).select((F.col("id") % 7).alias("key"), F.col("id").alias("at"))
+    found = runs(points, ["key"], "at", 7, 50, rows=100 * session.ROWS_AT_ONCE)
+    assert found.rdd.getNumPartitions() == 100
+    assert sorted(tuple(r) for r in found.collect()) == [(k, k, 98 + k if k < 2 else 91 + k, 15 if k < 2 else 14) for k in range(7)]
