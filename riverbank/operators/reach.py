@@ -38,17 +38,18 @@ def carry_highest(values: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def peeled(edges: DataFrame) -> DataFrame:
-    """``edges`` less those that lie on no closed walk because nothing leads in, or nothing leads on."""
+    """``edges`` less those that lie on no closed walk because nothing leads in, or nothing leads on.
+
+    Ends once a round takes off less than a tenth: colouring settles the rest as well.
+    """
     current = cut_lineage(edges)
-    left = current.count()
-    while left:
+    were, left = 0, current.count()
+    while left and (not were or 10 * (were - left) >= were):
         sources = spread(current.select(F.col("src").alias("dst")).distinct())
         targets = spread(current.select(F.col("dst").alias("src")).distinct())
         before, current = current, cut_lineage(current.join(sources, "dst", "left_semi").join(targets, "src", "left_semi").select("src", "dst"))
         drop_checkpoint(before)
         were, left = left, current.count()
-        if left == were:
-            break
     return current
 
 
@@ -58,24 +59,26 @@ def strong_groups(edges: DataFrame) -> DataFrame:
     Two vertices are in one group if each reaches the other.
     """
     ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    grouped = ids.sparkSession.createDataFrame([], "id long, root long")
+    grouped = ids.sparkSession.createDataFrame([], "id long, group_id long")
     left = peeled(edges.where("src != dst").select("src", "dst").distinct())
     while not left.isEmpty():
         ends = left.select(F.explode(F.array("src", "dst")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-        colours = carry_highest(ends.select("id", F.struct("n", "id").alias("value")), left).select("id", F.col("value.id").alias("root"))
+        # One number for each place in this order: Spark finds the highest of them without sorting.
+        ranks = cut_lineage(ends.orderBy("n", "id").select("id", F.monotonically_increasing_id().alias("value")))
+        colours = carry_highest(ranks, left).select("id", F.col("value").alias("root"))
         end = lambda name: spread(colours).select(F.col("id").alias(name), F.col("root").alias(f"{name}_root"))
         inside = cut_lineage(left.join(end("src"), "src").join(end("dst"), "dst").where("src_root = dst_root").select("src", "dst"))
         back = inside.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-        start = colours.select("id", F.when(F.col("id") == F.col("root"), F.lit(True)).alias("value"))
+        start = colours.join(ranks, "id").select("id", F.when(F.col("value") == F.col("root"), F.lit(True)).alias("value"))
         found = carry_highest(start, back).where("value").select("id").join(colours, "id")
-        grouped = cut_lineage(grouped.union(found))
+        names = found.groupBy("root").agg(F.min("id").alias("group_id"))
+        grouped = cut_lineage(grouped.union(found.join(spread(names), "root").select("id", "group_id")))
         # What leads into a settled group within its colour is settled too, so the sources decide.
         before, left = left, peeled(inside.join(spread(grouped.select(F.col("id").alias("src"))), "src", "left_anti"))
         drop_checkpoint(before)
         drop_checkpoint(inside)
-    names = grouped.groupBy("root").agg(F.min("id").alias("group_id"))
-    named = grouped.join(spread(names), "root").select("id", "group_id")
-    return ids.join(named, "id", "left").select("id", F.coalesce("group_id", "id").alias("group_id"))
+        drop_checkpoint(ranks)
+    return ids.join(grouped, "id", "left").select("id", F.coalesce("group_id", "id").alias("group_id"))
 
 
 def bow_tie(edges: DataFrame) -> DataFrame:
@@ -85,13 +88,14 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     for what reaches it, ``out`` for what it reaches, ``side`` for what is joined to it only
     when direction is ignored, and ``apart`` for the rest.
     """
+    edges = cut_lineage(edges.select("src", "dst").distinct())
     groups = cut_lineage(strong_groups(edges))
     core = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "group_id").first()
     if core is None:
         return groups.withColumn("region", F.lit("core"))
     # Reachability is the same between whole groups, which are far fewer than vertices.
     end = lambda name: spread(groups).select(F.col("id").alias(name), F.col("group_id").alias(f"{name}_group"))
-    across = edges.select("src", "dst").distinct().join(end("src"), "src").join(end("dst"), "dst").where("src_group != dst_group")
+    across = edges.join(end("src"), "src").join(end("dst"), "dst").where("src_group != dst_group")
     links = cut_lineage(across.select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst")).distinct())
     names = groups.select(F.col("group_id").alias("id")).distinct()
     start = names.select("id", F.when(F.col("id") == core.group_id, F.lit(True)).alias("value"))
