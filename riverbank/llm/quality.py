@@ -121,7 +121,7 @@ def fit_scorer(x: np.ndarray, good: np.ndarray, rounds: int = 400) -> np.ndarray
     """Weights of a logistic regression on soft labels; both classes weigh the same."""
     share = good.mean().clip(0.01, 0.99) if len(good) else 0.5
     balance = good / share + (1 - good) / (1 - share)
-    scale = np.sqrt((x**2).mean(0)) + 0.01 if len(x) else np.ones(FEATURES)
+    scale = np.sqrt(np.square(x, dtype=float).mean(0)) + 0.01 if len(x) else np.ones(FEATURES)
     x = x / scale
     weights, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
     for _ in range(rounds):
@@ -139,12 +139,17 @@ def learn_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     good, _ = posteriors(counts)
     every = max(1, -(-sum(counts.values()) // rows))
     sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0)
-    schema = "votes int, features array<float>"
-    rows_seen = map_texts(
-        sample, schema, lambda ids, data: {"votes": [vote(t) for t in data], "features": [features(t) for t in data]}
-    ).toPandas()
-    x = np.stack(rows_seen.features.tolist()).astype(float) if len(rows_seen) else np.zeros((0, FEATURES))
-    return fit_scorer(x, good[rows_seen.votes.to_numpy(int)])
+    # Features travel as bytes: as numbers of their own they would take eight times the memory here.
+    seen = map_texts(
+        sample,
+        "votes int, features binary",
+        lambda ids, data: {"votes": [vote(t) for t in data], "features": [features(t).tobytes() for t in data]},
+    ).collect()
+    votes, x = np.array([row.votes for row in seen], int), np.empty((len(seen), FEATURES), np.float32)
+    for at, row in enumerate(seen):
+        x[at] = np.frombuffer(row.features, np.float32)
+    del seen
+    return fit_scorer(x, good[votes])
 
 
 def quality_score(text: Column, weights: np.ndarray) -> Column:
